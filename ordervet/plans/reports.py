@@ -287,3 +287,65 @@ SELECT id, count(*) AS created_rows, count(DISTINCT seq) AS distinct_seq,
 FROM order_events WHERE state = 'Created'
 GROUP BY id HAVING count(*) >= 2
 """
+
+
+QUANTILES_LATENESS = (0.5, 0.9, 0.99, 0.999)
+
+
+def lateness(events: DataFrame) -> DataFrame:
+    """Per arrival position: lateness behind the stream clock and copies."""
+    from ordervet.operators.clock import stream_clock
+    clock = stream_clock(created_orders(events))
+    return clock.select("seq", "copies",
+                        (F.col("clock_us") - F.col("ts_us")).alias("lateness_us"))
+
+
+def lateness_profile(events: DataFrame) -> DataFrame:
+    """Histogram of Created-order lateness by whole minutes."""
+    late = lateness(events)
+    minutes = F.expr("lateness_us div 60000000")
+    return late.groupBy(minutes.alias("lateness_minutes")).agg(
+        F.sum("copies").alias("orders"))
+
+
+def lateness_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return lateness_profile(read_order_events(spark, folder))
+
+
+def lateness_quantiles(events: DataFrame, probabilities=QUANTILES_LATENESS,
+                       rank_error: float = 0.001) -> DataFrame:
+    """Percentiles of lateness in milliseconds, within ``rank_error * n``.
+
+    Copies of a message each count; they are expanded back before the
+    mergeable quantile sketch so every order has its own rank.
+    """
+    accuracy = max(int(round(1.0 / rank_error)) * 10, 100)
+    late = lateness(events).select(
+        F.explode(F.array_repeat(F.expr("lateness_us div 1000"),
+                                 F.col("copies").cast("int"))).alias("ms"))
+    est = late.agg(F.percentile_approx("ms", list(probabilities), accuracy).alias("q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("p"),
+                         F.col("q").alias("lateness_ms"))
+    return est.select(F.explode(pairs).alias("x")).select(
+        F.col("x.p").alias("p"), F.col("x.lateness_ms").cast("long").alias("lateness_ms"))
+
+
+def lateness_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return lateness_quantiles(read_order_events(spark, folder))
+
+
+LATENESS_PROFILE_SQL = """
+WITH orders AS (
+  SELECT seq, ts FROM order_events
+  WHERE state = 'Created' AND customerId IS NOT NULL AND ts IS NOT NULL
+    AND price IS NOT NULL
+), clocked AS (
+  SELECT ts, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING
+                           AND CURRENT ROW) AS clock
+  FROM orders
+)
+SELECT CAST(floor((epoch_us(clock) - epoch_us(ts)) / 60000000) AS BIGINT)
+         AS lateness_minutes,
+       count(*) AS orders
+FROM clocked GROUP BY 1
+"""

@@ -19,6 +19,7 @@ CASES = [
     (reports.session_size_histogram_job, reports.SESSION_SIZE_HISTOGRAM_SQL),
     (reports.unverdicted_orders_job, reports.UNVERDICTED_ORDERS_SQL),
     (reports.repeated_order_ids_job, reports.REPEATED_ORDER_IDS_SQL),
+    (reports.lateness_profile_job, reports.LATENESS_PROFILE_SQL),
 ]
 
 
