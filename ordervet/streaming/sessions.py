@@ -1,0 +1,192 @@
+"""The fraud check as a stateful stream.
+
+Spark's ``session_window`` cannot give a verdict per order while a session is
+still open (update mode is rejected, append mode withholds open sessions), so
+the stream keeps each customer's open sessions in keyed state and folds every
+arriving order into them, as the session store of the original job does:
+
+1. Advance the stream clock: the larger of the watermark plus its delay
+   (the latest event time of earlier micro-batches, across all customers)
+   and the latest order time seen for this customer.
+2. Find the customer's open sessions within ``gap`` of the order and merge
+   them with ``[ts, ts]``.
+3. If the merged window ends before ``clock - gap - grace``, the order is
+   late for a closed session: it is dropped and changes nothing.
+4. Otherwise the found sessions and the order become one session whose
+   total is their totals plus the order's value. The processor emits a
+   tombstone for each replaced window and an upsert for the new one, and
+   the order's verdict from the new total.
+
+Sessions that can no longer change are evicted by an event-time timeout, so
+state holds only open sessions. Rows of one customer within a micro-batch
+are folded in arrival order; bounding the micro-batch size (files or
+offsets per trigger) bounds the work per customer and trigger.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ordervet import schemas
+from ordervet.operators.orders import created_orders
+from ordervet.operators.sessions import to_micros
+
+HORIZON = timedelta(hours=24)
+
+STATE = T.StructType([
+    T.StructField("starts", T.ArrayType(T.LongType())),
+    T.StructField("ends", T.ArrayType(T.LongType())),
+    T.StructField("totals", T.ArrayType(T.DoubleType())),
+    T.StructField("clock", T.LongType()),
+])
+
+# Every row the processor emits: verdicts, changelog upserts and tombstones,
+# and dropped late orders, told apart by ``kind``.
+EVENTS = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("customerId", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("orderId", T.StringType()),
+    T.StructField("start_us", T.LongType()),
+    T.StructField("end_us", T.LongType()),
+    T.StructField("total", T.DoubleType()),
+    T.StructField("validationResult", T.StringType()),
+])
+
+
+def session_fold(gap: timedelta, grace: timedelta, horizon: timedelta,
+                 limit: float):
+    """The per-customer state function for ``applyInPandasWithState``."""
+    gap_us, grace_us, horizon_us = to_micros(gap), to_micros(grace), to_micros(horizon)
+
+    def fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        customer = key[0]
+        if state.exists:
+            starts, ends, totals, clock = state.get
+            starts, ends, totals = list(starts), list(ends), list(totals)
+        else:
+            starts, ends, totals, clock = [], [], [], None
+        watermark_ms = state.getCurrentWatermarkMs()
+        floor = watermark_ms * 1000 + horizon_us if watermark_ms > 0 else None
+
+        def advance(c, ts):
+            vals = [v for v in (c, ts, floor) if v is not None]
+            return max(vals)
+
+        out = []
+        if state.hasTimedOut:
+            clock = advance(clock, None)
+        else:
+            parts = list(batches)
+            rows = pd.concat(parts) if parts else pd.DataFrame()
+            if len(rows):
+                rows = rows.sort_values(["seq"], kind="stable")
+                for seq, oid, us, value in zip(rows["seq"], rows["id"], rows["us"],
+                                               rows["value"]):
+                    us, seq = int(us), int(seq)
+                    clock = advance(clock, us)
+                    close = clock - gap_us - grace_us
+                    found = [i for i in range(len(starts))
+                             if ends[i] >= us - gap_us and starts[i] <= us + gap_us]
+                    m_start = min([us] + [starts[i] for i in found])
+                    m_end = max([us] + [ends[i] for i in found])
+                    if m_end < close:
+                        out.append(("dropped", customer, seq, oid, None, None, None, None))
+                        continue
+                    total = 0.0
+                    for i in sorted(found, key=lambda j: starts[j]):
+                        total += totals[i]
+                    total += float(value)
+                    if not (m_start == us and m_end == us):
+                        for i in found:
+                            out.append(("tombstone", customer, seq, None, starts[i],
+                                        ends[i], None, None))
+                    for i in sorted(found, reverse=True):
+                        del starts[i], ends[i], totals[i]
+                    starts.append(m_start)
+                    ends.append(m_end)
+                    totals.append(total)
+                    out.append(("upsert", customer, seq, oid, m_start, m_end, total, None))
+                    verdict = None if total != total else (
+                        "Fail" if total >= limit else "Pass")
+                    out.append(("verdict", customer, seq, oid, m_start, m_end, total,
+                                verdict))
+        if clock is not None:
+            close = clock - gap_us - grace_us
+            keep = [i for i in range(len(starts)) if ends[i] >= close]
+            starts = [starts[i] for i in keep]
+            ends = [ends[i] for i in keep]
+            totals = [totals[i] for i in keep]
+        if starts:
+            state.update((starts, ends, totals, clock))
+            # Wake up once the watermark shows every open session closed.
+            wake_us = max(ends) + gap_us + grace_us - horizon_us + 1
+            state.setTimeoutTimestamp(max(wake_us // 1000, watermark_ms + 1))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(out, columns=[f.name for f in EVENTS.fields])
+
+    return fold
+
+
+def session_events(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
+                   grace: timedelta = schemas.GRACE, horizon: timedelta = HORIZON,
+                   limit: float = schemas.FRAUD_LIMIT) -> DataFrame:
+    """Streaming fold of Created orders into customer sessions.
+
+    ``orders`` is a streaming DataFrame of order events (``ts`` as event
+    time, ``seq`` as arrival position). Returns the processor's rows (see
+    ``EVENTS``) with ``session_start`` / ``session_end`` as timestamps.
+    ``horizon`` is the watermark delay and must exceed ``gap + grace``.
+    """
+    if horizon <= gap + grace:
+        raise ValueError("horizon must exceed gap + grace")
+    created = (created_orders(orders)
+               .withWatermark("ts", f"{int(horizon.total_seconds())} seconds")
+               .select("customerId", "seq", "id", "ts",
+                       F.unix_micros("ts").alias("us"), "value"))
+    events = created.groupBy("customerId").applyInPandasWithState(
+        session_fold(gap, grace, horizon, limit), EVENTS, STATE, "append",
+        "EventTimeTimeout")
+    return (events
+            .withColumn("session_start", F.timestamp_micros("start_us"))
+            .withColumn("session_end", F.timestamp_micros("end_us"))
+            .drop("start_us", "end_us"))
+
+
+def verdict_stream(events: DataFrame) -> DataFrame:
+    """FraudCheck verdicts from the processor's rows (NaN totals get none)."""
+    return (events.where((F.col("kind") == "verdict")
+                         & F.col("validationResult").isNotNull())
+            .select("seq", "orderId", F.lit(schemas.CHECK_FRAUD).alias("checkType"),
+                    "validationResult"))
+
+
+def changelog_stream(events: DataFrame) -> DataFrame:
+    """The session table's upserts and tombstones, append-only."""
+    return (events.where(F.col("kind").isin("upsert", "tombstone"))
+            .select("customerId", "seq", "session_start", "session_end",
+                    F.col("kind").alias("op"), "orderId", "total"))
+
+
+def session_table_stream(orders: DataFrame,
+                         gap: timedelta = schemas.SESSION_GAP) -> DataFrame:
+    """The session table over a stream, kept whole (complete output mode).
+
+    No order is dropped as late: Spark's session windows merge sessions
+    that a late order bridges and replace both rows.
+    """
+    gap_text = f"{int(gap.total_seconds())} seconds"
+    created = created_orders(orders)
+    last = F.struct(*[F.col(c) for c in schemas.ORDER_FIELDS])
+    table = (created.groupBy("customerId", F.session_window("ts", gap_text).alias("w"))
+             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+                  F.count(F.lit(1)).alias("order_count"), F.sum("value").alias("total"),
+                  F.max_by(last, F.struct("ts", "seq")).alias("last_order")))
+    return table.drop("w")
