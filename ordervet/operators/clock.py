@@ -40,3 +40,44 @@ def stream_clock(orders: DataFrame, time: str = "ts", position: str = "seq",
     return out.select(position, "ts_us", "copies",
                       F.greatest(F.col("_run"), F.coalesce(F.col("_carry"), F.col("_run")))
                       .alias("clock_us"))
+
+
+def prefix_max(df: DataFrame, keys: list[str], position: str, value: str,
+               out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: max of ``value`` over rows of the same keys strictly
+    before this row's ``position`` (null if none).
+
+    Two levels again: a window inside blocks of positions and a per-block
+    table for what lies in earlier blocks, so a key with many rows is spread
+    over many tasks.
+    """
+    blk = F.expr(f"({position} - pmod({position}, {block})) div {block}")
+    df = df.withColumn("_pblk", blk)
+    in_block = Window.partitionBy(*keys, "_pblk").orderBy(position).rangeBetween(
+        Window.unboundedPreceding, -1)
+    df = df.withColumn("_pin", F.max(value).over(in_block))
+    blocks = df.groupBy(*keys, "_pblk").agg(F.max(value).alias("_pb"))
+    earlier = Window.partitionBy(*keys).orderBy("_pblk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_pcarry", F.max("_pb").over(earlier))
+    df = df.join(blocks.select(*keys, "_pblk", "_pcarry"), [*keys, "_pblk"])
+    return (df.withColumn(out, F.greatest(F.col("_pin"), F.col("_pcarry")))
+            .drop("_pblk", "_pin", "_pcarry"))
+
+
+def prefix_sum(df: DataFrame, keys: list[str], position: str, value: str,
+               out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: sum of ``value`` over rows of the same keys at or before
+    this row's ``position`` (ties by position all included)."""
+    blk = F.expr(f"({position} - pmod({position}, {block})) div {block}")
+    df = df.withColumn("_sblk", blk)
+    in_block = Window.partitionBy(*keys, "_sblk").orderBy(position).rangeBetween(
+        Window.unboundedPreceding, 0)
+    df = df.withColumn("_sin", F.sum(value).over(in_block))
+    blocks = df.groupBy(*keys, "_sblk").agg(F.sum(value).alias("_sb"))
+    earlier = Window.partitionBy(*keys).orderBy("_sblk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_scarry", F.coalesce(F.sum("_sb").over(earlier), F.lit(0)))
+    df = df.join(blocks.select(*keys, "_sblk", "_scarry"), [*keys, "_sblk"])
+    return (df.withColumn(out, F.col("_scarry") + F.col("_sin"))
+            .drop("_sblk", "_sin", "_scarry"))

@@ -349,3 +349,36 @@ SELECT CAST(floor((epoch_us(clock) - epoch_us(ts)) / 60000000) AS BIGINT)
        count(*) AS orders
 FROM clocked GROUP BY 1
 """
+
+
+def late_order_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    from ordervet.operators.replay import late_order_replay
+    return late_order_replay(read_order_events(spark, folder))
+
+
+def verdict_drift(events: DataFrame) -> DataFrame:
+    """Orders whose verdict differs between the batch check and the replay."""
+    from ordervet.operators.replay import late_order_replay
+    batch = (judged_orders(events)
+             .groupBy("seq").agg(
+                 F.first("id").alias("orderId"),
+                 F.count(F.when(F.col("validationResult") == "Fail", 1)).alias("batch_fail"),
+                 F.count(F.when(F.col("validationResult") == "Pass", 1)).alias("batch_pass")))
+    replay = (late_order_replay(events)
+              .groupBy("seq").agg(
+                  F.first("orderId").alias("replay_id"),
+                  F.count(F.when(F.col("validationResult") == "Fail", 1)).alias("replay_fail"),
+                  F.count(F.when(F.col("validationResult") == "Pass", 1)).alias("replay_pass"),
+                  F.count(F.when(~F.col("accepted"), 1)).alias("replay_dropped")))
+    both = batch.join(replay, "seq", "full_outer")
+    zero = F.lit(0).cast("long")
+    out = both.select(
+        "seq", F.coalesce("orderId", "replay_id").alias("orderId"),
+        *[F.coalesce(c, zero).alias(c) for c in
+          ("batch_fail", "batch_pass", "replay_fail", "replay_pass", "replay_dropped")])
+    return out.where((F.col("batch_fail") != F.col("replay_fail"))
+                     | (F.col("batch_pass") != F.col("replay_pass")))
+
+
+def verdict_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return verdict_drift(read_order_events(spark, folder))
