@@ -9,7 +9,8 @@ least ``stream time - gap - grace``, and closed sessions never change.
 The fold is sequential per customer, so it is cut into independent pieces:
 before an order, if every earlier order of the customer lies before the
 close limit, all of the customer's sessions are closed and nothing carried
-over can matter. Each piece is folded in its own group, in arrival order.
+over can matter. Pieces are hash-partitioned, sorted, and folded by a
+streaming task function that holds only the current piece's open sessions.
 The clock and the cut points are two-level prefix scans (see
 ``ordervet.operators.clock``); only a single never-closing session of one
 customer stays in one group.
@@ -38,38 +39,49 @@ REPLAY = T.StructType([
 ])
 
 
-def _fold_segment(gap_us: int, grace_us: int, limit: float):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
+def _fold_stream(gap_us: int, grace_us: int, limit: float):
+    """Fold sorted (customer, segment, seq) rows batch by batch.
+
+    Segments arrive contiguously, so only the current segment's open
+    sessions are held, whatever the partition's size.
+    """
+    def fold(batches):
+        current = None
         starts, ends, totals = [], [], []
-        out = []
-        for seq, oid, us, clock, value in zip(pdf["seq"], pdf["id"], pdf["us"],
-                                              pdf["clock_us"], pdf["value"]):
-            close = int(clock) - gap_us - grace_us
-            keep = [i for i in range(len(ends)) if ends[i] >= close]
-            starts = [starts[i] for i in keep]
-            ends = [ends[i] for i in keep]
-            totals = [totals[i] for i in keep]
-            us = int(us)
-            found = [i for i in range(len(ends))
-                     if ends[i] >= us - gap_us and starts[i] <= us + gap_us]
-            m_end = max([us] + [ends[i] for i in found])
-            if m_end < close:
-                out.append((int(seq), oid, False, None, None))
-                continue
-            m_start = min([us] + [starts[i] for i in found])
-            total = 0.0
-            for i in sorted(found, key=lambda j: starts[j]):
-                total += totals[i]
-            total += float(value)
-            for i in sorted(found, reverse=True):
-                del starts[i], ends[i], totals[i]
-            starts.append(m_start)
-            ends.append(m_end)
-            totals.append(total)
-            verdict = None if total != total else ("Fail" if total >= limit else "Pass")
-            out.append((int(seq), oid, True, total, verdict))
-        return pd.DataFrame(out, columns=[f.name for f in REPLAY.fields])
+        for pdf in batches:
+            out = []
+            for cust, seg, seq, oid, us, clock, value in zip(
+                    pdf["customerId"], pdf["segment"], pdf["seq"], pdf["id"],
+                    pdf["us"], pdf["clock_us"], pdf["value"]):
+                if (cust, seg) != current:
+                    current = (cust, seg)
+                    starts, ends, totals = [], [], []
+                close = int(clock) - gap_us - grace_us
+                if ends and min(ends) < close:
+                    keep = [i for i in range(len(ends)) if ends[i] >= close]
+                    starts = [starts[i] for i in keep]
+                    ends = [ends[i] for i in keep]
+                    totals = [totals[i] for i in keep]
+                us = int(us)
+                found = [i for i in range(len(ends))
+                         if ends[i] >= us - gap_us and starts[i] <= us + gap_us]
+                m_end = max([us] + [ends[i] for i in found])
+                if m_end < close:
+                    out.append((int(seq), oid, False, None, None))
+                    continue
+                m_start = min([us] + [starts[i] for i in found])
+                total = 0.0
+                for i in sorted(found, key=lambda j: starts[j]):
+                    total += totals[i]
+                total += float(value)
+                for i in sorted(found, reverse=True):
+                    del starts[i], ends[i], totals[i]
+                starts.append(m_start)
+                ends.append(m_end)
+                totals.append(total)
+                verdict = None if total != total else ("Fail" if total >= limit else "Pass")
+                out.append((int(seq), oid, True, total, verdict))
+            yield pd.DataFrame(out, columns=[f.name for f in REPLAY.fields])
     return fold
 
 
@@ -89,8 +101,9 @@ def late_order_replay(events: DataFrame, gap: timedelta = schemas.SESSION_GAP,
                         "_cut", "segment")
     replayed = (orders.select("customerId", "segment", "seq", "id", "us", "clock_us",
                               "value")
-                .groupBy("customerId", "segment")
-                .applyInPandas(_fold_segment(gap_us, grace_us, limit), REPLAY))
+                .repartition("customerId", "segment")
+                .sortWithinPartitions("customerId", "segment", "seq")
+                .mapInPandas(_fold_stream(gap_us, grace_us, limit), REPLAY))
     # pandas hands NaN back as NULL; an accepted order always has a total.
     nan = F.lit(float("nan"))
     return replayed.withColumn(
