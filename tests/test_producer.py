@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from ordervet.functions import avro
 from ordervet.plans.producer import generate_orders, order_messages
-from tests import reference_codecs as ref
+from tests import plain_codecs as ref
 from tests.conftest import data_dir
 
 UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")

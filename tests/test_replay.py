@@ -17,9 +17,7 @@ def brute_force(rows):
     open_sessions = {}
     out = []
     for r in orders:
-        us = int(r["ts"].timestamp() * 1_000_000 + 0.5)
-        us = r["ts"].timestamp()
-        us = round(us * 1_000_000)
+        us = round(r["ts"].timestamp() * 1_000_000)
         clock = us if clock is None else max(clock, us)
         close = clock - GAP
         sessions = [s for s in open_sessions.get(r["customerId"], []) if s[1] >= close]

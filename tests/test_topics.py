@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordervet.plans import topics
-from tests import reference_codecs as ref
+from tests import plain_codecs as ref
 from tests.conftest import data_dir
 
 SCALES = ["sf0.01", "odd"]
