@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ordervet.config import fresh_dir
 from ordervet.sources.tables import table_path
 
+_RUNTIME_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder once and read it from there.
@@ -30,5 +32,21 @@ def splittable(key: str) -> Column:
     return F.expr(f"{key} + 0L")
 
 
+def staged_matches(df: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
+    """Stage the rows of a wide table whose key is in `ids`.
+
+    Spark is asked to drop most other rows by a Bloom filter of bounded size
+    before it shuffles the table; by default it does so only for large scans.
+    """
+    conf, setting = df.sparkSession.conf, f"{_RUNTIME_FILTER}.applicationSideScanSizeThreshold"
+    before = conf.get(setting)
+    conf.set(setting, "0")
+    try:
+        return staged(df.join(ids.where(f"{key} IS NOT NULL AND {key} >= {-2**63 + 1}")
+                              .select(key), key, "left_semi"), name)
+    finally:
+        conf.set(setting, before)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
