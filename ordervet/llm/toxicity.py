@@ -231,3 +231,16 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(documents, labels.select("doc_id", F.col("toxic").alias("label")))
     return score_toxicity(documents, model).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def drop_toxic(documents: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows whose `text` scores below the limit, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    text = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = shared.value.scores(x.as_py() for x in batch.column(text))
+            yield batch.filter(pa.array(scores < limit, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
