@@ -7,7 +7,7 @@ all passages that hold it, and is indexed with a hash of everything that they
 cover. Where two runs are equal, all their passages repeat, and nothing more needs
 to be compared; so a thousand copies cost as much as a thousand entries. Only runs
 that agree in the anchor but not throughout, which are the ends of repeated
-stretches, are opened: first into runs of 32 passages, then, where these differ in
+stretches, are opened: first into runs of 48 passages, then, where these differ in
 turn, into single ones.
 """
 
@@ -28,9 +28,9 @@ from ordervet.llm.staging import read_documents, splittable, staged, staged_matc
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 64
 #: Passages in a run of the second level.
-STEP = 32
+STEP = 48
 
-_RUNS_DDL = "key long, at int, low int, high int, core long, run long, place long, run_place long"
+_RUNS_DDL = "key long, at int, size int, core long, run long"
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc, fill: int) -> np.ndarray:
@@ -60,16 +60,15 @@ def _indexed(block: Block, key: np.ndarray, first: np.ndarray, last: np.ndarray,
     """Runs around the strings of `core` bytes at positions `at` of a block.
 
     A run reaches from before to after the string's start, within its text, which
-    lies from `first` to `last`.
+    lies from `first` to `last`. If it is the whole text, the start counts as well,
+    or a short text's runs would be repetitions of each other.
     """
     low, high = np.maximum(first, at - reach[0]), np.minimum(last, at + reach[1])
-    own = mix(key.view(np.uint64))
+    whole = (low == first) & (high == last)
+    run = mix(block.hashes(low, high) + np.where(whole, at - first + 1, 0).astype(np.uint64))
     return pa.RecordBatch.from_arrays([
-        pa.array(key), *[pa.array((x - first).astype(np.int32)) for x in (at, low, high)],
-        _signed(block.hashes(at, at + core)), _signed(block.hashes(low, high)),
-        _signed(mix(own + (at - first).astype(np.uint64))),
-        _signed(mix(own + (low - first).astype(np.uint64)))],
-        names=["key", "at", "low", "high", "core", "run", "place", "run_place"])
+        pa.array(key), pa.array((at - first).astype(np.int32)), pa.array((last - first).astype(np.int32)),
+        _signed(block.hashes(at, at + core)), _signed(run)], names=["key", "at", "size", "core", "run"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -142,26 +141,27 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _settled(runs: DataFrame, before: int, after: int) -> tuple[DataFrame, DataFrame]:
     """Spans of runs that repeat as a whole, and by text the runs to open."""
-    runs = staged(runs, "runs")
+    place = F.xxhash64("key", "at")
     shared = runs.groupBy("core").agg(
-        F.min("place").alias("p0"), F.max("place").alias("p1"), F.min("run").alias("r0"),
-        F.max("run").alias("r1"), F.min("run_place").alias("q0"), F.max("run_place").alias("q1"),
-    ).where("p0 != p1").select(splittable("core").alias("core"),
-                               F.expr("r0 = r1 AND q0 != q1").alias("same"))
-    runs = staged(runs.drop("place").join(shared, "core"), "shared")
-    mixed = runs.where("NOT same")
-    equal = (mixed.groupBy("run").agg(F.min("run_place").alias("q0"), F.max("run_place").alias("q1"))
-             .where("q0 != q1").select(splittable("run").alias("run"), "q0"))
+        F.min(place).alias("p0"), F.max(place).alias("p1"), F.min("run").alias("r0"),
+        F.max("run").alias("r1")).where("p0 != p1").select(
+            splittable("core").alias("core"), F.expr("r0 = r1").alias("same"))
+    runs = staged(runs.join(shared, "core"), "shared")
+    mixed = runs.where("NOT same").withColumn("place", place)
+    equal = (mixed.groupBy("run").agg(F.min("place").alias("p0"), F.max("place").alias("p1"))
+             .where("p0 != p1").select(splittable("run").alias("run"), "p0"))
     mixed = staged(mixed.join(equal, "run", "left"), "mixed")
-    whole = runs.where("same").unionByName(mixed.where("q0 IS NOT NULL").drop("q0"))
+    whole = runs.where("same").unionByName(mixed.where("p0 IS NOT NULL").drop("p0", "place"))
     # Of equal runs, one is opened for others to be matched with, if there are any.
-    odd = mixed.where("q0 IS NULL").groupBy("core").agg(F.lit(1).alias("one"))
-    ends = (mixed.where("q0 IS NULL OR q0 = run_place")
+    odd = mixed.where("p0 IS NULL").groupBy("core").agg(F.lit(1).alias("one"))
+    ends = (mixed.where("p0 IS NULL OR p0 = place")
             .join(odd.select(splittable("core").alias("core")), "core", "left_semi")
             .groupBy("key").agg(F.collect_set("at").alias("at")))
-    return whole.select("key", "low", "high"), staged(ends, "ends")
+    spans = whole.select("key", F.greatest(F.col("at") - before, F.lit(0)).alias("low"),
+                         F.least(F.col("at") + after, "size").alias("high"))
+    return spans, staged(ends, "ends")
 
 
 def repeated_spans(texts: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -170,13 +170,15 @@ def repeated_spans(texts: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     `texts` has `key`, which names a text, and `text`. Returns `key` and `spans`,
     an array of structs of `low` and `high`, which may overlap.
     """
-    long_runs, ends = _settled(texts.mapInArrow(partial(_runs, length=length), _RUNS_DDL))
+    long_runs, ends = _settled(texts.mapInArrow(partial(_runs, length=length), _RUNS_DDL),
+                               length - ANCHOR_BYTES, length)
     texts = staged_matches(texts, ends, "key", "texts")
 
     def opened(ends: DataFrame) -> DataFrame:
         return texts.join(ends, "key").select("key", "text", "at")
 
-    short_runs, ends = _settled(opened(ends).mapInArrow(partial(_shorter_runs, length=length), _RUNS_DDL))
+    short_runs, ends = _settled(opened(ends).mapInArrow(
+        partial(_shorter_runs, length=length), _RUNS_DDL), STEP - 1, length)
     passages = staged(opened(ends).mapInArrow(
         partial(_passages, length=length), "key long, start int, passage long"), "passages")
     repeated = (passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1")

@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordervet.config import fresh_dir
 from ordervet.sources.tables import table_path
 
-_RUNTIME_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+#: Lets Spark delete a query's shuffle files when the query has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOOM_FROM = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder once and read it from there.
 
-    Later steps then neither repeat the work nor depend on the executors
-    that did it.
+    Later steps then neither repeat the work nor depend on the executors that
+    did it, and the shuffle files of that work are free to go.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
+    with _setting(spark, _CLEANUP, "true"):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def splittable(key: str) -> Column:
@@ -38,14 +54,9 @@ def staged_matches(df: DataFrame, ids: DataFrame, key: str, name: str) -> DataFr
     Spark is asked to drop most other rows by a Bloom filter of bounded size
     before it shuffles the table; by default it does so only for large scans.
     """
-    conf, setting = df.sparkSession.conf, f"{_RUNTIME_FILTER}.applicationSideScanSizeThreshold"
-    before = conf.get(setting)
-    conf.set(setting, "0")
-    try:
-        return staged(df.join(ids.where(f"{key} IS NOT NULL AND {key} >= {-2**63 + 1}")
-                              .select(key), key, "left_semi"), name)
-    finally:
-        conf.set(setting, before)
+    wanted = ids.where(f"{key} IS NOT NULL AND {key} >= {-2**63 + 1}").select(key)
+    with _setting(df.sparkSession, _BLOOM_FROM, "0"):
+        return staged(df.join(wanted, key, "left_semi"), name)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
