@@ -98,10 +98,9 @@ def decode_strict(decoded: DataFrame) -> DataFrame:
         F.lit("rejected message at partition "), F.col("partition").cast("string"),
         F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "),
         F.col("reason")))
-    # The check sits in an output column, so it cannot be pruned away.
-    guarded = F.when(F.col("reason").isNotNull(), failure).otherwise(F.col("partition"))
-    return decoded.select(guarded.cast("int").alias("partition"),
-                          *[c for c in TYPED if c != "partition"])
+    # The check is a filter, so no selection of columns can prune it away.
+    passed = F.when(F.col("reason").isNotNull(), failure.cast("boolean")).otherwise(True)
+    return decoded.where(passed).select(*TYPED)
 
 
 def avro_json_decode_strict_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,8 +234,9 @@ def order_value_encode(events: DataFrame, registry: list,
 
 
 def order_value_encode_job(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = order_value_encode(read_order_events(spark, folder),
-                                 _registry(spark, folder))
+    good, bad = order_value_encode(read_order_events(spark, folder),
+                                   _registry(spark, folder))
+    bad.write.parquet(f"{fresh_dir(spark, 'order-value-encode')}/quarantine")
     return good
 
 
@@ -402,4 +402,4 @@ def end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = consumer_lines(decoded)
     lines_path = topic_path.rsplit("/", 1)[0] + "/lines"
     lines.select("line").write.text(lines_path)
-    return spark.read.text(lines_path).select(F.col("value").alias("line"))
+    return lines.select("line")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordervet import schemas
 from ordervet.functions import avro
-from ordervet.sources.topics import read_topic_stream
+from ordervet.sources.topics import assign_offsets, envelope
 from ordervet.streaming.sessions import (
     changelog_stream, session_events, session_table_stream, verdict_stream)
 
@@ -77,11 +77,13 @@ def session_table_rewrite(orders: DataFrame, table: str, checkpoint: str,
 
 def decode_stream(messages: DataFrame, decode: Callable[[DataFrame], DataFrame],
                   render: Callable[[DataFrame], DataFrame], good: str, quarantine: str,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = True,
+                  log: str | None = None) -> StreamingQuery:
     """Decode a topic stream into a good-rows folder and a quarantine folder.
 
     ``render`` shapes the decoded rows that passed; rejected messages keep
-    partition, offset, key, raw value and the reason.
+    partition, offset, key, raw value and the reason. With ``log``, the rows'
+    ``line`` is also appended to that text folder.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(batch)
@@ -90,26 +92,51 @@ def decode_stream(messages: DataFrame, decode: Callable[[DataFrame], DataFrame],
             "partition", "offset", "key", "value", "reason")
         ok.write.mode("overwrite").parquet(f"{good}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        if log:
+            ok.select("line").write.mode("overwrite").text(f"{log}/batch={batch_id}")
     return per_batch(messages, checkpoint, write, available_now=available_now)
 
 
-def order_validation_stream(spark: SparkSession, orders_topic: str, registry: list,
-                            validations_topic: str, quarantine: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+def publish_stream(messages: DataFrame, topic: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Append a stream of messages to a topic folder, numbered as a topic is.
+
+    Each micro-batch is written once as it comes, then numbered from where the
+    earlier ones end; a repeated micro-batch replaces its own messages.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, staging = batch.sparkSession, f"{checkpoint}-staging/batch={batch_id}"
+        batch.withColumn("_n", F.monotonically_increasing_id()).write.mode(
+            "overwrite").parquet(staging)
+        numbered = assign_offsets(spark.read.parquet(staging), "_n")
+        if batch_id:
+            before = (spark.read.parquet(topic).where(F.col("batch") < batch_id)
+                      .groupBy("partition").agg(F.count("*").alias("_sent")))
+            numbered = numbered.join(before, "partition", "left").withColumn(
+                "offset", F.col("offset") + F.coalesce("_sent", F.lit(0)))
+        envelope(numbered).write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")
+    return per_batch(messages, checkpoint, write, available_now=available_now)
+
+
+def order_validation_stream(messages: DataFrame, registry: list, validations_topic: str,
+                            quarantine: str, checkpoint: str, available_now: bool = True,
+                            **fold) -> StreamingQuery:
     """The stream entry point: Avro orders topic in, framed verdicts out.
 
-    Decodes each message with its writer schema, folds Created orders into
-    customer sessions and appends framed Avro verdicts, keyed by order id,
-    to the validations topic folder.
+    ``messages`` streams a topic's envelope columns from any source. Each message
+    is decoded with its writer schema, Created orders are folded into customer
+    sessions and framed Avro verdicts, keyed by order id, go to the validations
+    topic folder. Offsets of different partitions cannot be compared, so a
+    micro-batch is folded by event time; ``grace`` should cover partitions that
+    lag. ``fold`` takes the options of ``session_events``.
     """
-    messages = read_topic_stream(spark, orders_topic)
     decoded = avro.decode_framed(messages, registry, schemas.ORDERS_SUBJECT)
     bad = decoded.where(F.col("reason").isNotNull()).select(
         "partition", "offset", "key", "value", "reason")
     orders = (decoded.where(F.col("reason").isNull())
               .withColumn("ts", F.col("timestamp"))
-              .withColumn("seq", F.col("offset")))
-    verdicts = verdict_stream(session_events(orders))
+              .withColumn("seq", F.col("partition").cast("long") * 2**48 + F.col("offset")))
+    verdicts = verdict_stream(session_events(orders, order=("us", "seq"), **fold))
     schema = avro.latest_schema(registry, schemas.VALIDATIONS_SUBJECT)
     leaves = {(f,): F.col(f) for f in ("orderId", "checkType", "validationResult")}
     out = verdicts.select(
@@ -117,5 +144,7 @@ def order_validation_stream(spark: SparkSession, orders_topic: str, registry: li
         avro.framed(schema, leaves).alias("value"),
         F.lit(schemas.VALIDATIONS_TOPIC).alias("topic"),
         F.current_timestamp().alias("timestamp"))
-    append_to_files(bad, quarantine, checkpoint + "-quarantine", available_now)
-    return append_to_files(out, validations_topic, checkpoint, available_now)
+    rejected = append_to_files(bad, quarantine, checkpoint + "-quarantine", available_now)
+    if available_now:
+        rejected.awaitTermination()
+    return publish_stream(out, validations_topic, checkpoint, available_now)

@@ -37,7 +37,9 @@ from ordervet import schemas
 from ordervet.operators.orders import created_orders
 from ordervet.operators.sessions import to_micros
 
-HORIZON = timedelta(hours=24)
+#: Spark removes orders that are later than this before the fold sees them; the
+#: query's progress counts them as ``numRowsDroppedByWatermark``.
+HORIZON = timedelta(days=3)
 
 STATE = T.StructType([
     T.StructField("starts", T.ArrayType(T.LongType())),
@@ -61,7 +63,7 @@ EVENTS = T.StructType([
 
 
 def session_fold(gap: timedelta, grace: timedelta, horizon: timedelta,
-                 limit: float):
+                 limit: float, order: tuple[str, ...] = ("seq",)):
     """The per-customer state function for ``applyInPandasWithState``."""
     gap_us, grace_us, horizon_us = to_micros(gap), to_micros(grace), to_micros(horizon)
 
@@ -86,12 +88,17 @@ def session_fold(gap: timedelta, grace: timedelta, horizon: timedelta,
             parts = list(batches)
             rows = pd.concat(parts) if parts else pd.DataFrame()
             if len(rows):
-                rows = rows.sort_values(["seq"], kind="stable")
+                rows = rows.sort_values(list(order), kind="stable")
                 for seq, oid, us, value in zip(rows["seq"], rows["id"], rows["us"],
                                                rows["value"]):
                     us, seq = int(us), int(seq)
                     clock = advance(clock, us)
                     close = clock - gap_us - grace_us
+                    # A closed session is final, also before the micro-batch ends.
+                    keep = [i for i in range(len(starts)) if ends[i] >= close]
+                    if len(keep) < len(starts):
+                        starts, ends, totals = ([x[i] for i in keep]
+                                                for x in (starts, ends, totals))
                     found = [i for i in range(len(starts))
                              if ends[i] >= us - gap_us and starts[i] <= us + gap_us]
                     m_start = min([us] + [starts[i] for i in found])
@@ -137,13 +144,16 @@ def session_fold(gap: timedelta, grace: timedelta, horizon: timedelta,
 
 def session_events(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
                    grace: timedelta = schemas.GRACE, horizon: timedelta = HORIZON,
-                   limit: float = schemas.FRAUD_LIMIT) -> DataFrame:
+                   limit: float = schemas.FRAUD_LIMIT,
+                   order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Streaming fold of Created orders into customer sessions.
 
     ``orders`` is a streaming DataFrame of order events (``ts`` as event
     time, ``seq`` as arrival position). Returns the processor's rows (see
     ``EVENTS``) with ``session_start`` / ``session_end`` as timestamps.
     ``horizon`` is the watermark delay and must exceed ``gap + grace``.
+    A micro-batch is folded in the order of the columns in ``order``: ``seq``,
+    or ``us`` (event time) and ``seq`` where no arrival position is known.
     """
     if horizon <= gap + grace:
         raise ValueError("horizon must exceed gap + grace")
@@ -152,7 +162,7 @@ def session_events(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
                .select("customerId", "seq", "id", "ts",
                        F.unix_micros("ts").alias("us"), "value"))
     events = created.groupBy("customerId").applyInPandasWithState(
-        session_fold(gap, grace, horizon, limit), EVENTS, STATE, "append",
+        session_fold(gap, grace, horizon, limit, order), EVENTS, STATE, "append",
         "EventTimeTimeout")
     return (events
             .withColumn("session_start", F.timestamp_micros("start_us"))

@@ -1,0 +1,68 @@
+"""The streaming session fold gives the same verdicts however its input is cut."""
+
+from datetime import timedelta
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from ordervet import schemas
+from ordervet.functions.json import decode_orders
+from ordervet.plans.topics import decode_strict
+from ordervet.streaming.sessions import session_fold
+
+MINUTE = 60_000_000
+
+
+class State:
+    """Stands in for the state that Spark keeps for a customer."""
+
+    exists, hasTimedOut, get = False, False, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def update(self, values):
+        self.exists, self.get = True, values
+
+    def remove(self):
+        self.exists = False
+
+    def setTimeoutTimestamp(self, at):
+        pass
+
+
+@pytest.mark.parametrize("cut", [[3], [1, 1, 1], [2, 1]])
+def test_closed_sessions_are_final_in_any_micro_batch(cut):
+    # Made-up orders: the last one is late and reaches back to the first, closed one.
+    orders = pd.DataFrame({"seq": [1, 2, 3], "id": ["a", "b", "c"],
+                           "us": [0, 90 * MINUTE, 50 * MINUTE], "value": [600.0, 100.0, 350.0]})
+    fold = session_fold(schemas.SESSION_GAP, schemas.GRACE, timedelta(days=3), schemas.FRAUD_LIMIT)
+    state, got = State(), []
+    for n in cut:
+        got += [out for out in fold(("x",), iter([orders[:n]]), state)]
+        orders = orders[n:]
+    got = pd.concat(got)
+    got = got[got.kind == "verdict"]
+    assert list(zip(got.orderId, got.total, got.validationResult)) == [
+        ("a", 600.0, "Pass"), ("b", 100.0, "Pass"), ("c", 450.0, "Pass")]
+
+
+ORDER = ('{"id":"a","customerId":"c","state":"Created","product":"Jumpers",'
+         '"quantity":2,"price":250.0}')
+
+
+@pytest.mark.parametrize("after, fits", [("", True), (" \n", True), ("] }", False), ("]x}", False),
+                                         (",1", False), (" x", False), (",{}", False), ("],[{}", False)])
+def test_json_orders_have_only_white_space_after_them(spark, after, fits):
+    df = spark.createDataFrame([(ORDER + after,)], "value string").select(
+        F.encode("value", "UTF-8").alias("value"))
+    assert (decode_orders(df).first().reason is None) == fits
+
+
+def test_strict_decoding_fails_even_when_only_counted(spark):
+    df = spark.createDataFrame([(0, 1, "not_json")], "partition int, offset long, reason string")
+    df = df.select("*", *[F.lit(None).cast("string").alias(f) for f in schemas.ORDER_FIELDS],
+                   F.current_timestamp().alias("ts"))
+    with pytest.raises(Exception, match="rejected message"):
+        decode_strict(df).count()
