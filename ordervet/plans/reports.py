@@ -8,6 +8,7 @@ one task as raw rows.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ordervet.plans.fraud import judged_orders
 from ordervet.sources.tables import read_order_events
 
 QUANTILES_SESSION_TOTAL = (0.5, 0.9, 0.99)
+GAPS_MINUTES = (15, 30, 60, 120, 240, 480, 720, 1440)
 
 
 def _counts(df: DataFrame) -> list:
@@ -54,6 +56,42 @@ def verdict_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     return verdict_sweep(read_order_events(spark, folder))
 
 
+def session_gap_sweep(events: DataFrame, gaps_minutes=GAPS_MINUTES,
+                      limit: float = schemas.FRAUD_LIMIT) -> DataFrame:
+    """Sessions and fail rate for each inactivity gap, to choose the gap.
+
+    All gaps use the same buckets, so the orders are shuffled once for all.
+    """
+    verdict = F.col("validationResult")
+    parts = [judged_orders(events, gap=timedelta(minutes=minutes), limit=limit).agg(
+        F.lit(minutes).cast("int").alias("gap_minutes"),
+        F.count(F.when(F.col("opens"), 1)).alias("sessions"),
+        F.count(verdict).alias("verdicts"),
+        F.count(F.when(verdict == "Fail", 1)).alias("fails")) for minutes in gaps_minutes]
+    return reduce(DataFrame.unionByName, parts).withColumn(
+        "fail_rate", F.try_divide("fails", "verdicts"))
+
+
+def session_gap_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
+    return session_gap_sweep(read_order_events(spark, folder))
+
+
+def shipped_despite_fail(events: DataFrame) -> DataFrame:
+    """Order ids that failed the fraud check at least once and were shipped."""
+    verdict = F.col("validationResult")
+    failed = judged_orders(events).groupBy(F.col("id").alias("orderId")).agg(
+        F.count(F.when(verdict == "Fail", 1)).alias("fails"),
+        F.count(F.when(verdict == "Pass", 1)).alias("passes"),
+        F.max(F.when(verdict == "Fail", F.col("total"))).alias("highest_total")).where("fails > 0")
+    shipped = events.where(F.col("state") == "Shipped").groupBy(
+        F.col("id").alias("orderId")).agg(F.min("ts").alias("shipped_at"))
+    return failed.join(shipped, "orderId")
+
+
+def shipped_despite_fail_job(spark: SparkSession, folder: str) -> DataFrame:
+    return shipped_despite_fail(read_order_events(spark, folder))
+
+
 def fail_by_accumulation(events: DataFrame,
                          limit: float = schemas.FRAUD_LIMIT) -> DataFrame:
     """Orders that fail only through their session's accumulated total."""
@@ -204,7 +242,7 @@ def customer_key_variants_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference statements over order_events with plain per-customer windows.
-def _judged_sql(hours: int) -> str:
+def _judged_sql(gap: int, unit: str = "HOUR") -> str:
     return f"""
     SELECT *, CASE WHEN isnan(total) THEN NULL WHEN total >= 1000 THEN 'Fail'
                    ELSE 'Pass' END AS verdict
@@ -218,7 +256,7 @@ def _judged_sql(hours: int) -> str:
         FROM (
           SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY customerId
                                                   ORDER BY ts, seq)
-                                    + INTERVAL {hours} HOUR THEN 0 ELSE 1 END AS opens
+                                    + INTERVAL {gap} {unit} THEN 0 ELSE 1 END AS opens
           FROM (SELECT *, CAST(quantity AS DOUBLE) * price AS value
                 FROM order_events
                 WHERE state = 'Created' AND customerId IS NOT NULL
@@ -239,6 +277,22 @@ def _sweep_sql(hours: int) -> str:
 
 VERDICT_SWEEP_SQL = _sweep_sql(1) + "\nUNION ALL\n" + _sweep_sql(24)
 
+SESSION_GAP_SWEEP_SQL = "\nUNION ALL\n".join(f"""
+SELECT CAST({minutes} AS INTEGER) AS gap_minutes, CAST(sum(opens) AS BIGINT) AS sessions,
+       count(verdict) AS verdicts, count(*) FILTER (WHERE verdict = 'Fail') AS fails,
+       count(*) FILTER (WHERE verdict = 'Fail') / count(verdict) AS fail_rate
+FROM ({_judged_sql(minutes, "MINUTE")})""" for minutes in GAPS_MINUTES)
+
+SHIPPED_DESPITE_FAIL_SQL = f"""
+SELECT id AS orderId, fails, passes, highest_total, shipped_at
+FROM (SELECT id, count(*) FILTER (WHERE verdict = 'Fail') AS fails,
+             count(*) FILTER (WHERE verdict = 'Pass') AS passes,
+             max(total) FILTER (WHERE verdict = 'Fail') AS highest_total
+      FROM ({_judged_sql(1)}) GROUP BY id)
+JOIN (SELECT id, min(ts) AS shipped_at FROM order_events WHERE state = 'Shipped' GROUP BY id)
+USING (id) WHERE fails > 0
+"""
+
 FAIL_BY_ACCUMULATION_SQL = f"""
 SELECT seq, id AS orderId, customerId, value, total
 FROM ({_judged_sql(1)}) WHERE verdict = 'Fail' AND value < 1000

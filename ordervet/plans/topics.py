@@ -22,7 +22,7 @@ from ordervet.functions.text import decimal_text, text_or_null
 from ordervet.operators.changelog import latest_by_key
 from ordervet.operators.orders import created_orders
 from ordervet.operators.routing import verdicts
-from ordervet.operators.sessions import session_scan
+from ordervet.operators.sessions import nan_safe_verdict, session_scan
 from ordervet.sources.tables import (
     read_order_events, read_schema_registry, read_topic, table_path)
 from ordervet.sources.topics import assign_offsets, key_text, utf8, write_topic
@@ -70,6 +70,12 @@ def _registry(spark: SparkSession, folder: str) -> list:
     return avro.load_registry(read_schema_registry(spark, folder))
 
 
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back, so that later steps don't repeat its work."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _write_outputs(spark: SparkSession, name: str, typed: DataFrame,
                    quarantine: DataFrame) -> DataFrame:
     base = fresh_dir(spark, name)
@@ -263,13 +269,31 @@ def decode_validations(messages: DataFrame, registry: list) -> DataFrame:
     return avro.decode_framed(messages, registry, schemas.VALIDATIONS_SUBJECT)
 
 
-def consumer_lines(decoded: DataFrame) -> DataFrame:
-    """The consumer's log line for each decoded verdict message."""
-    line = F.concat(key_text(), F.lit(" -> OrderValidation("), F.col("orderId"),
+def verdict_line() -> Column:
+    return F.concat(key_text(), F.lit(" -> OrderValidation("), F.col("orderId"),
                     F.lit(","), F.col("checkType"), F.lit(","),
                     F.col("validationResult"), F.lit(")"))
+
+
+def consumer_lines(decoded: DataFrame) -> DataFrame:
+    """The consumer's log line for each decoded verdict message."""
     return decoded.where(F.col("reason").isNull()).select(
-        "partition", "offset", line.alias("line"))
+        "partition", "offset", verdict_line().alias("line"))
+
+
+def json_validation_consumer(messages: DataFrame) -> DataFrame:
+    """Render a line for each JSON verdict and quarantine all other messages.
+
+    ``messages`` needs ``key`` and ``value``. The lines are also written as text.
+    """
+    spark = messages.sparkSession
+    base = fresh_dir(spark, "json-validation-consumer")
+    decoded = _stage(jsonfmt.decode_validations(messages.select("key", "value")), f"{base}/decoded")
+    lines = decoded.where(F.col("reason").isNull()).select(verdict_line().alias("line"))
+    lines.write.text(f"{base}/lines")
+    decoded.where(F.col("reason").isNotNull()).select("key", "value", "reason").write.parquet(
+        f"{base}/quarantine")
+    return lines
 
 
 def validation_consumer_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,8 +386,12 @@ def verdict_messages(typed_orders: DataFrame, fmt: str, registry: list | None =
 
 def topic_fraud_check(messages: DataFrame, fmt: str,
                       registry: list | None = None) -> tuple[DataFrame, DataFrame]:
-    """The stream job over a batch of order messages: (verdicts, quarantine)."""
-    good, bad = split_decoded(decode_orders(messages, fmt, registry))
+    """The stream job over a batch of order messages: (verdicts, quarantine).
+
+    The messages are decoded once and written to the shared folder.
+    """
+    base = fresh_dir(messages.sparkSession, "decoded-orders")
+    good, bad = split_decoded(_stage(decode_orders(messages, fmt, registry), f"{base}/decoded"))
     return verdict_messages(good, fmt, registry), bad
 
 
@@ -392,6 +420,44 @@ def json_topic_fraud_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_verdicts(spark, "json-topic-fraud-check", out, bad)[1]
 
 
+def order_validation_status(orders: DataFrame, validations: DataFrame) -> DataFrame:
+    """Each order id's latest result of every check, null where it is missing.
+
+    ``orders`` are typed topic orders, which get their fraud check here;
+    ``validations`` are decoded verdict messages, used for the other two checks.
+    """
+    scanned = session_scan(created_orders(orders), order=("partition", "offset"))
+    judged = scanned.select(
+        F.col("id").alias("orderId"), F.lit(1).alias("n"),
+        F.lit(schemas.CHECK_FRAUD).alias("checkType"),
+        nan_safe_verdict(F.col("total"), schemas.FRAUD_LIMIT).alias("result"),
+        F.struct(F.unix_micros("ts").alias("us"), "partition", "offset").alias("at"))
+    others = validations.where(
+        F.col("reason").isNull() & (F.col("checkType") != schemas.CHECK_FRAUD)).select(
+        "orderId", F.lit(0).alias("n"), "checkType", F.col("validationResult").alias("result"),
+        F.struct(F.lit(0).cast("long").alias("us"), "partition", "offset").alias("at"))
+
+    def latest(check: str) -> Column:
+        counts = (F.col("checkType") == check) & F.col("result").isNotNull()
+        return F.max_by("result", F.when(counts, F.col("at")))
+
+    names = dict(zip(schemas.CHECK_TYPES, ("inventory_check", "fraud_check", "details_check")))
+    found = judged.unionByName(others).groupBy("orderId").agg(
+        F.sum("n").alias("orders"), *[latest(check).alias(name) for check, name in names.items()])
+    return found.select("orderId", "orders", "fraud_check", "inventory_check", "details_check")
+
+
+def order_validation_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which checks each order of the orders topic has passed, failed or still lacks."""
+    registry = _registry(spark, folder)
+    base = fresh_dir(spark, "order-validation-status")
+    decoded = decode_avro_orders(read_topic(spark, table_path(folder, "order_records")), registry)
+    orders, _ = split_decoded(_stage(decoded, f"{base}/orders"))
+    validations = decode_validations(
+        read_topic(spark, table_path(folder, "validation_records")), registry)
+    return order_validation_status(orders, validations)
+
+
 def end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     """Orders topic -> fraud check -> verdicts topic -> consumer log lines."""
     registry = _registry(spark, folder)
@@ -399,7 +465,7 @@ def end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     out, bad = topic_fraud_check(messages, "avro", registry)
     topic_path, _ = _publish_verdicts(spark, "end-to-end", out, bad)
     decoded = decode_validations(read_topic(spark, topic_path), registry)
-    lines = consumer_lines(decoded)
+    lines = _stage(consumer_lines(decoded), f"{topic_path}-lines")
     lines_path = topic_path.rsplit("/", 1)[0] + "/lines"
     lines.select("line").write.text(lines_path)
     return lines.select("line")

@@ -12,6 +12,8 @@ CASES = [
     (sessions.session_table_job, sessions.SESSION_TABLE_SQL),
     (sessions.branch_by_limit_job, sessions.BRANCH_BY_LIMIT_SQL),
     (reports.verdict_sweep_job, reports.VERDICT_SWEEP_SQL),
+    (reports.session_gap_sweep_job, reports.SESSION_GAP_SWEEP_SQL),
+    (reports.shipped_despite_fail_job, reports.SHIPPED_DESPITE_FAIL_SQL),
     (reports.fail_by_accumulation_job, reports.FAIL_BY_ACCUMULATION_SQL),
     (reports.customer_fraud_summary_job, reports.CUSTOMER_FRAUD_SUMMARY_SQL),
     (reports.daily_verdicts_job, reports.DAILY_VERDICTS_SQL),

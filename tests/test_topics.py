@@ -2,10 +2,12 @@
 
 import json
 import math
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from ordervet.functions.json import decode_validations
 from ordervet.plans import topics
 from tests import plain_codecs as ref
 from tests.conftest import data_dir
@@ -155,3 +157,65 @@ def test_publish_orders_round_trip(spark):
             assert fields[f] == e[f]
         assert same_float(fields["price"], e["price"])
         assert bytes(r.key) == e["id"].encode("utf-8")
+
+
+def test_json_verdicts_read_back(spark):
+    written = topics.json_topic_fraud_check_job(spark, data_dir("odd")).select("key", "value")
+    want = sorted(f"{bytes(m.key).decode()} -> OrderValidation({v['orderId']},{v['checkType']},"
+                  f"{v['validationResult']})" for m in written.collect() for v in [json.loads(bytes(m.value))])
+    assert want and sorted(r.line for r in topics.json_validation_consumer(written).collect()) == want
+
+
+def test_json_verdict_rejects(spark):
+    good = '{"orderId":"a\\nb","checkType":"FraudCheck","validationResult":"Pass"}'
+    cases = [(good, None), (' {"more":[1],' + good[1:] + " \n", None),
+             (None, "null_value"), ("\0\0\0", "not_json"), (good + "]x}", "not_json"),
+             ("[" + good + "]", "not_json"), (good.replace("orderId", "id"), "missing_field"),
+             (good.replace('"Pass"', "null"), "missing_field"),
+             (good.replace('"a\\nb"', "7"), "bad_type"), (good.replace("Pass", "pass"), "bad_enum")]
+    rows = [(i, text and text.encode()) for i, (text, _) in enumerate(cases)] + [(len(cases), b"\xff{}")]
+    got = decode_validations(spark.createDataFrame(rows, "n int, value binary")).orderBy("n").collect()
+    assert [r.reason for r in got] == [reason for _, reason in cases] + ["not_utf8"]
+    assert [r.orderId for r in got if r.reason is None] == ["a\nb", "a\nb"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_order_validation_status(spark, scale):
+    folder = data_dir(scale)
+    reg = registry(folder)
+    orders = []
+    for m in messages(folder, "order_records"):
+        fields, reason = ref.decode_framed(m["value"], reg, "orders-value")
+        if reason is None and fields["state"] == "Created":
+            orders.append((m["timestamp"], m["partition"], m["offset"], fields))
+    want, open_sessions = {}, {}
+    for ts, _, _, order in sorted(orders, key=lambda o: o[:3]):
+        last, total = open_sessions.get(order["customerId"], (None, 0.0))
+        if last is None or ts - last > timedelta(hours=1):
+            total = 0.0
+        total += order["quantity"] * order["price"]
+        open_sessions[order["customerId"]] = ts, total
+        row = want.setdefault(order["id"], {"orders": 0})
+        row["orders"] += 1
+        if not math.isnan(total):
+            row["FraudCheck"] = "Fail" if total >= 1000 else "Pass"
+    for m in sorted(messages(folder, "validation_records"), key=lambda m: (m["partition"], m["offset"])):
+        fields, reason = ref.decode_framed(m["value"], reg, "order-validations-value")
+        if reason is None and fields["checkType"] != "FraudCheck":
+            want.setdefault(fields["orderId"], {"orders": 0})[fields["checkType"]] = fields["validationResult"]
+    got = topics.order_validation_status_job(spark, folder).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        ((i, r["orders"], r.get("FraudCheck"), r.get("InventoryCheck"), r.get("OrderDetaislCheck"))
+         for i, r in want.items()), key=str)
+
+
+def test_topic_fraud_check_and_consumer(spark):
+    folder = data_dir("odd")
+    reg = registry(folder)
+    lines = []
+    for m in topics.topic_fraud_check_job(spark, folder).collect():
+        fields, reason = ref.decode_framed(m.value, reg, "order-validations-value")
+        assert reason is None and bytes(m.key).decode() == fields["orderId"]
+        lines.append(f"{fields['orderId']} -> OrderValidation({fields['orderId']},FraudCheck,"
+                     f"{fields['validationResult']})")
+    assert lines and sorted(r.line for r in topics.end_to_end_job(spark, folder).collect()) == sorted(lines)
