@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from ordervet import schemas
 from ordervet.operators.orders import created_orders
 from ordervet.operators.routing import verdicts
-from ordervet.operators.sessions import session_scan
+from ordervet.operators.sessions import nan_safe_verdict, session_scan
 from ordervet.sources.tables import read_order_events
 
 
 def judged_orders(events: DataFrame, gap: timedelta = schemas.SESSION_GAP,
                   limit: float = schemas.FRAUD_LIMIT, **scan) -> DataFrame:
     """Created orders with their session columns and ``validationResult``."""
-    from ordervet.operators.sessions import nan_safe_verdict
     scanned = session_scan(created_orders(events), gap=gap, **scan)
     return scanned.withColumn("validationResult",
                               nan_safe_verdict(F.col("total"), limit))
@@ -34,7 +33,7 @@ def fraud_check(events: DataFrame, gap: timedelta = schemas.SESSION_GAP,
     """One FraudCheck verdict per Created order, from its session running total.
 
     Works on a batch DataFrame; the streaming form lives in
-    ``ordervet.streaming.fraud``.
+    ``ordervet.streaming.runs``.
     """
     scanned = session_scan(created_orders(events), gap=gap)
     return verdicts(scanned, limit=limit)

@@ -76,6 +76,12 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def decode_once(messages: DataFrame, fmt: str, registry: list | None = None) -> DataFrame:
+    """``decode_orders``, written to the shared folder so that each message is decoded once."""
+    base = fresh_dir(messages.sparkSession, "decoded-orders")
+    return _stage(decode_orders(messages, fmt, registry), f"{base}/decoded")
+
+
 def _write_outputs(spark: SparkSession, name: str, typed: DataFrame,
                    quarantine: DataFrame) -> DataFrame:
     base = fresh_dir(spark, name)
@@ -87,14 +93,14 @@ def _write_outputs(spark: SparkSession, name: str, typed: DataFrame,
 def order_topic_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the Avro orders topic into typed orders and a quarantine."""
     messages = read_topic(spark, table_path(folder, "order_records"))
-    good, bad = split_decoded(decode_avro_orders(messages, _registry(spark, folder)))
+    good, bad = split_decoded(decode_once(messages, "avro", _registry(spark, folder)))
     return _write_outputs(spark, "order-topic-ingest", good, bad)
 
 
 def json_topic_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the plain-JSON orders topic strictly, quarantining rejects."""
     messages = read_topic(spark, table_path(folder, "order_json"))
-    good, bad = split_decoded(decode_json_orders(messages))
+    good, bad = split_decoded(decode_once(messages, "json"))
     return _write_outputs(spark, "json-topic-ingest", good, bad)
 
 
@@ -149,7 +155,7 @@ def transcode(messages: DataFrame, source: str, target: str,
     ``source`` and ``target`` ('avro' or 'json') pick the codecs once, when
     the plan is built. Returns (re-encoded messages, quarantine).
     """
-    decoded = decode_orders(messages, source, registry)
+    decoded = decode_once(messages, source, registry)
     if target == "avro":
         schema = order_schema(registry or [])
         leaves = _order_leaves()
@@ -386,12 +392,8 @@ def verdict_messages(typed_orders: DataFrame, fmt: str, registry: list | None =
 
 def topic_fraud_check(messages: DataFrame, fmt: str,
                       registry: list | None = None) -> tuple[DataFrame, DataFrame]:
-    """The stream job over a batch of order messages: (verdicts, quarantine).
-
-    The messages are decoded once and written to the shared folder.
-    """
-    base = fresh_dir(messages.sparkSession, "decoded-orders")
-    good, bad = split_decoded(_stage(decode_orders(messages, fmt, registry), f"{base}/decoded"))
+    """The stream job over a batch of order messages: (verdicts, quarantine)."""
+    good, bad = split_decoded(decode_once(messages, fmt, registry))
     return verdict_messages(good, fmt, registry), bad
 
 
@@ -450,9 +452,8 @@ def order_validation_status(orders: DataFrame, validations: DataFrame) -> DataFr
 def order_validation_status_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which checks each order of the orders topic has passed, failed or still lacks."""
     registry = _registry(spark, folder)
-    base = fresh_dir(spark, "order-validation-status")
-    decoded = decode_avro_orders(read_topic(spark, table_path(folder, "order_records")), registry)
-    orders, _ = split_decoded(_stage(decoded, f"{base}/orders"))
+    messages = read_topic(spark, table_path(folder, "order_records"))
+    orders, _ = split_decoded(decode_once(messages, "avro", registry))
     validations = decode_validations(
         read_topic(spark, table_path(folder, "validation_records")), registry)
     return order_validation_status(orders, validations)

@@ -7,6 +7,7 @@ import pytest
 from ordervet import schemas
 from ordervet.operators.changelog import apply_changelog, session_changelog
 from ordervet.operators.orders import created_orders
+from ordervet.operators.routing import branch_by_limit, branch_verdicts, split_branches
 from ordervet.operators.sessions import session_scan
 from ordervet.plans import fraud
 
@@ -57,6 +58,12 @@ def test_verdicts(events):
     assert got == want
 
 
+def test_branches_join_to_the_same_verdicts(events):
+    branches = split_branches(branch_by_limit(session_scan(created_orders(events))))
+    got = branch_verdicts(branches | {"other": branches["limit-above"]})
+    assert sorted(got.collect()) == sorted(fraud.fraud_check(events).collect())
+
+
 @pytest.mark.parametrize("bucket", [timedelta(minutes=1), timedelta(seconds=7),
                                     timedelta(hours=1)])
 def test_bucket_width_does_not_change_results(events, bucket):

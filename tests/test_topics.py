@@ -219,3 +219,33 @@ def test_topic_fraud_check_and_consumer(spark):
         lines.append(f"{fields['orderId']} -> OrderValidation({fields['orderId']},FraudCheck,"
                      f"{fields['validationResult']})")
     assert lines and sorted(r.line for r in topics.end_to_end_job(spark, folder).collect()) == sorted(lines)
+
+
+def test_order_state_table(spark):
+    folder = data_dir("odd")
+    reg = registry(folder)
+    want = {}
+    for m in sorted(messages(folder, "order_records"), key=lambda m: (m["partition"], m["offset"])):
+        if m["key"] is None:
+            continue
+        if m["value"] is None:
+            want.pop(m["key"], None)
+            continue
+        fields, reason = ref.decode_framed(m["value"], reg, "orders-value")
+        if reason is None:
+            want[m["key"]] = fields
+    got = topics.order_state_table_job(spark, folder).collect()
+    assert sorted((r.key, r.id, r.state, r.quantity) for r in got) == sorted(
+        (k.decode("utf-8", "replace"), f["id"], f["state"], f["quantity"]) for k, f in want.items())
+
+
+def test_validation_summary(spark):
+    folder = data_dir("odd")
+    reg = registry(folder)
+    want = {}
+    for m in messages(folder, "validation_records"):
+        fields, reason = ref.decode_framed(m["value"], reg, "order-validations-value")
+        if reason is None:
+            want.setdefault((fields["checkType"], fields["validationResult"]), []).append(fields["orderId"])
+    got = topics.validation_summary_job(spark, folder).collect()
+    assert sorted(map(tuple, got)) == sorted((*k, len(v), len(set(v))) for k, v in want.items())
