@@ -32,6 +32,8 @@ CONTEXT_WORDS = 4
 REPORTING = frozenset("said says wrote writes called quoted quote quotes reported word term".split())
 QUOTES = frozenset("\"'«»„“”‘’")
 QUOTED_SHARE = 0.25
+#: A misspelled term counts nearly as much as the term itself.
+MISSPELLED_SHARE = 0.9
 MOST_TERMS = 2000
 #: A stem in this many toxic texts is hardly there by chance.
 CERTAIN_TEXTS = 8
@@ -104,10 +106,10 @@ class LexiconAutomaton:
 
 @dataclass
 class Model:
-    """Terms, and the log-odds of a text by its exact and misspelled hits."""
+    """Terms, and the log-odds of a text by its hits."""
 
     terms: list[str]
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(2))
 
     def __post_init__(self) -> None:
         self.automaton, self.known = LexiconAutomaton(self.terms), {}
@@ -122,19 +124,20 @@ class Model:
             self.known[word] = self.automaton.find(word.strip(_OUTER))
         return self.known[word]
 
-    def evidence(self, text: str) -> tuple[float, float]:
-        """Weights of the exact and of the misspelled hits of a text."""
+    def evidence(self, text: str) -> float:
+        """The hits of a text; quoted and misspelled ones count in part."""
         words = text.lower().split()
         hits = {word: found for word in set(words) if (found := self.hit(word))}
-        total = [0.0, 0.0]
+        total = 0.0
         for at, word in enumerate(words) if hits else ():
             if word in hits:
                 around = words[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS + 1]
-                total[hits[word][1]] += QUOTED_SHARE if _quoted(word, around) else 1.0
-        return total[0], total[1]
+                total += ((QUOTED_SHARE if _quoted(word, around) else 1.0)
+                          * (MISSPELLED_SHARE if hits[word][1] else 1.0))
+        return total
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
-        found = np.array([self.evidence(text or "") for text in texts]).reshape(-1, 2)
+        found = np.array([self.evidence(text or "") for text in texts], float)
         return 1 / (1 + np.exp(-(_inputs(found) @ self.weights)))
 
 
@@ -198,8 +201,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
                   labelled_sample(documents, labels, SAMPLE_DOCUMENTS).toLocalIterator()})
     texts, toxic = [text for text, _ in rows], np.array([label for _, label in rows], float)
     model = Model(learn_terms(texts, toxic))
-    inputs = _inputs(np.array([model.evidence(text) for text in texts]).reshape(-1, 2))
-    weights = np.array([-3.0, 5.0, 1.0])
+    inputs = _inputs(np.array([model.evidence(text) for text in texts], float))
+    weights = np.array([-3.0, 5.0])
     for _ in range(3000 if toxic.any() else 0):
         error = 1 / (1 + np.exp(-(inputs @ weights))) - toxic
         weights -= 0.5 * (inputs.T @ error / len(toxic) + 1e-4 * weights)
