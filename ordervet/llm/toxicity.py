@@ -2,8 +2,9 @@
 
 The lexicon is learned from labelled documents: word stems that toxic ones use
 and others do not, in any language. It is kept as a trie. An automaton that
-walks the trie while counting edits finds stems as they are and whole words that
-are one edit away. The words around a hit tell quotation from abuse.
+walks the trie while counting edits finds words that begin with a stem, as it is
+or with one edit. Changed beginnings that clean labelled documents use are no
+misspellings. The words around a hit tell quotation from abuse.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from ordervet.sources.tables import table_path
 #: Training reads at most this many labelled documents, chosen by hash.
 SAMPLE_DOCUMENTS = 8000
 STEM_LENGTHS = range(4, 11)
-#: Shorter terms are too close to other words for one edit to count.
-SHORTEST_FUZZY = 6
 #: Words looked at on both sides of a hit.
 CONTEXT_WORDS = 4
 REPORTING = frozenset("said says wrote writes called quoted quote quotes reported word term".split())
@@ -46,10 +45,11 @@ class LexiconAutomaton:
     """A trie of terms, walked with at most one edit.
 
     States are sets of trie nodes with the edits spent to reach them. They are
-    built when a word first needs them and then kept.
+    built when a word first needs them and then kept. A changed beginning that
+    one of the `ordinary` words has too is not taken for a misspelled term.
     """
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], ordinary: Iterable[str] = ()):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
         for term in terms:
@@ -64,6 +64,8 @@ class LexiconAutomaton:
         self._sets: list[frozenset] = []
         self._moves: list[dict[str, int]] = []
         self._start = self._state({(0, 0)})
+        self._ordinary = {part for word in ordinary for end, _ in self.near(word)
+                          for part in (word[:end], _beginning(word, end))}
 
     def _state(self, nodes: set[tuple[int, int]]) -> int:
         """The state of these nodes, with those that skip one letter of a term."""
@@ -87,35 +89,51 @@ class LexiconAutomaton:
         move = self._moves[state][letter] = self._state(nodes) if nodes else -1
         return move
 
-    def find(self, word: str) -> tuple[str, int] | None:
-        """The term that begins the word, or is the whole word but for one edit."""
-        state, node = self._start, 0
-        for letter in word:
-            if node >= 0:
-                node = self.children[node].get(letter, -1)
-                if node in self.ends:
-                    return self.ends[node], 0
+    def near(self, word: str) -> list[tuple[int, str]]:
+        """Ends of the word's beginnings that are at most one edit from a term, and the term."""
+        state, found = self._start, []
+        for end, letter in enumerate(word, 1):
             move = self._moves[state].get(letter)
             state = self._move(state, letter) if move is None else move
             if state < 0:
-                return None
-        close = [self.ends[n] for n, _ in self._sets[state] if n in self.ends]
-        close = [term for term in close if len(term) >= SHORTEST_FUZZY and len(word) >= SHORTEST_FUZZY - 1]
-        return (min(close), 1) if close else None
+                break
+            if close := [self.ends[n] for n, _ in self._sets[state] if n in self.ends]:
+                found.append((end, min(close)))
+        return found
+
+    def find(self, word: str) -> tuple[str, int] | None:
+        """The term that begins the word, and the edits between them, 0 or 1."""
+        node = 0
+        for letter in word:
+            node = self.children[node].get(letter, -1)
+            if node < 0:
+                break
+            if node in self.ends:
+                return self.ends[node], 0
+        close = self.near(word)
+        if not close or any(_beginning(word, end) in self._ordinary for end, _ in close):
+            return None
+        return close[0][1], 1
+
+
+def _beginning(word: str, end: int) -> str:
+    """The word up to `end`; a whole word is marked by a space."""
+    return word[:end] if end < len(word) else word + " "
 
 
 @dataclass
 class Model:
-    """Terms, and the log-odds of a text by its hits."""
+    """Terms, clean words that are close to them, and the log-odds of a text by its hits."""
 
     terms: list[str]
+    ordinary: list[str] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(2))
 
     def __post_init__(self) -> None:
-        self.automaton, self.known = LexiconAutomaton(self.terms), {}
+        self.automaton, self.known = LexiconAutomaton(self.terms, self.ordinary), {}
 
     def __reduce__(self) -> tuple:
-        return Model, (self.terms, self.weights)
+        return Model, (self.terms, self.ordinary, self.weights)
 
     def hit(self, word: str) -> tuple[str, int] | None:
         if word not in self.known:
@@ -200,13 +218,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
     rows = sorted({(r.text or "", r.label) for r in
                   labelled_sample(documents, labels, SAMPLE_DOCUMENTS).toLocalIterator()})
     texts, toxic = [text for text, _ in rows], np.array([label for _, label in rows], float)
-    model = Model(learn_terms(texts, toxic))
+    terms = learn_terms(texts, toxic)
+    clean = {word.strip(_OUTER) for text, bad in zip(texts, toxic) if not bad for word in text.lower().split()}
+    automaton = LexiconAutomaton(terms)
+    model = Model(terms, sorted(word for word in clean if automaton.near(word)))
     inputs = _inputs(np.array([model.evidence(text) for text in texts], float))
     weights = np.array([-3.0, 5.0])
     for _ in range(3000 if toxic.any() else 0):
         error = 1 / (1 + np.exp(-(inputs @ weights))) - toxic
         weights -= 0.5 * (inputs.T @ error / len(toxic) + 1e-4 * weights)
-    return Model(model.terms, weights)
+    return Model(model.terms, model.ordinary, weights)
 
 
 def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
