@@ -6,7 +6,8 @@ case and outer punctuation. Items also have a template without names, for
 documents in capitals. Windows of
 template words are joined by hash. A document holds an item if it has three
 quarters of the item's windows and fills the item's slots consistently: a value
-that the question repeats must be repeated in the document too.
+that the question repeats must be repeated in the document too. Each place where
+the item may stand is judged by itself, as a document can hold several variants.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordervet.llm.spans import SHINGLE_WORDS, Block, blocks, mix
@@ -36,8 +37,9 @@ UNITS = ("mm cm m km mg g kg t ml l s ms min h hr hrs sec secs second seconds mi
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 22, 33))
-_DDL = "id long, template long, slots array<long>"
-_SCHEMA = pa.schema([("id", pa.int64()), ("template", pa.int64()), ("slots", pa.list_(pa.int64()))])
+_DDL = "id long, at long, template long, slots array<long>"
+_SCHEMA = pa.schema([("id", pa.int64()), ("at", pa.int64()), ("template", pa.int64()),
+                     ("slots", pa.list_(pa.int64()))])
 
 
 def _unit_hashes() -> np.ndarray:
@@ -79,7 +81,7 @@ def _template(block: Block, names: bool) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _windows(batches: Iterator[pa.RecordBatch], n: int,
              known: np.ndarray | None = None, names: bool = True) -> Iterator[pa.RecordBatch]:
-    """Distinct template windows of each text, those in the table `known` if given."""
+    """Template windows of each text and the words before them, those in the table `known` if given."""
     for batch in batches:
         for block in blocks(batch.column(1)):
             if not len(block.data):
@@ -102,16 +104,29 @@ def _windows(batches: Iterator[pa.RecordBatch], n: int,
                 kept, total, slots = kept[hit], total[hit], slots[hit]
             if not len(kept):
                 continue
-            _, first = np.unique(np.column_stack([rows[kept].astype(np.uint64), total, slots]),
-                                 axis=0, return_index=True)
-            ids = batch.column(0).slice(block.first, len(block)).take(pa.array(rows[kept[first]]))
-            flat = pa.array(slots[first].ravel().view(np.int64))
+            ids = batch.column(0).slice(block.first, len(block)).take(pa.array(rows[kept]))
+            flat = pa.array(slots.ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays([
-                ids.cast(pa.int64()), pa.array(total[first].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * n), flat),
+                ids.cast(pa.int64()), pa.array(kept - bounds[rows[kept]], pa.int64()), pa.array(total.view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(kept) + 1, dtype=np.int32) * n), flat),
             ], schema=_SCHEMA)
 
 
+def _places() -> Column:
+    """The places in a document to which a found window may belong.
+
+    The item would start `at - item_at` words into the document. Windows with the
+    same start are one place. So that added or left out words do not split an
+    item, starts within half its length of each other also share a place, and so
+    does the whole document.
+    """
+    return F.expr("""array(
+        struct(0 AS width, at - item_at AS start),
+        struct(1 AS width, bigint(floor(2 * (at - item_at) / windows)) AS start),
+        struct(1 AS width, bigint(floor(2 * (at - item_at) / windows)) - 1 AS start),
+        struct(2 AS width, 0L AS start))""")
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words: int = SHINGLE_WORDS,
                       least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
@@ -119,14 +134,14 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
     `documents` has `doc_id` and `text`, `benchmark` has `item_id` and `text`.
     Returns `doc_id`, `item_id`, `windows` (of the item), `found` (of them in the
     document, at least `least_share`) and `slots` (different values in the item's
-    placeholders that were found). The document keeps each of these values or puts
-    one other value in its place. Texts shorter than a window count as one
+    placeholders that were found). In one place at least, the document keeps each of
+    these values or puts one other value in its place. Texts shorter than a window count as one
     window; null and blank texts match nothing. Rows without an id are ignored,
     and rows that share one are read together.
     """
     asked = benchmark.where("item_id IS NOT NULL").select("item_id", F.col("text").cast("string"))
     forms = [asked.mapInArrow(partial(_windows, n=window_words, names=names), _DDL)
-             .select(F.col("id").alias("item_id"), F.lit(names).alias("names"), "template", "slots")
+             .select(F.col("id").alias("item_id"), F.lit(names).alias("names"), F.col("at").alias("item_at"), "template", "slots")
              for names in (True, False)]
     items = staged(forms[0].unionByName(forms[1]).distinct(), "templates")
     known = np.zeros(FILTER_PLACES, bool)
@@ -138,7 +153,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
         return _windows(batches, window_words, np.unpackbits(known.value).astype(bool))
 
     found = (documents.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string"))
-             .mapInArrow(scan, _DDL).select(F.col("id").alias("doc_id"), "template",
+             .mapInArrow(scan, _DDL).select(F.col("id").alias("doc_id"), "at", "template",
                                             F.col("slots").alias("filled")))
     sizes = items.groupBy("item_id", "names").agg(F.countDistinct("template").alias("windows"))
     hits = staged(found.join(items, "template"), "hits")
@@ -146,15 +161,20 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
     shares = (hits.groupBy(*key, "template").agg(F.lit(1).alias("one"))
               .groupBy(*key).agg(F.count("one").alias("found"))
               .join(sizes, ["item_id", "names"]).where(F.col("found") >= least_share * F.col("windows")))
-    pairs = (hits.join(shares.select(splittable("doc_id").alias("doc_id"), *key[1:]), key, "left_semi")
-             .select(*key, F.explode(F.arrays_zip("slots", "filled")).alias("pair"))
-             .where("pair.slots != 0"))
-    kept = (pairs.groupBy(*key, "pair.slots")
+    likely = shares.select(splittable("doc_id").alias("doc_id"), *key[1:], "windows", F.col("found").alias("in_all"))
+    placed = staged(hits.join(likely, key).withColumn("place", F.explode(_places())), "places")
+    key += ["place"]
+    whole = (placed.groupBy(*key, "template").agg(F.first("windows").alias("windows"), F.first("in_all").alias("in_all"))
+             .groupBy(*key).agg(F.count("windows").alias("here"), F.first("windows").alias("windows"),
+                                F.first("in_all").alias("found"))
+             .where(F.col("here") >= least_share * F.col("windows")))
+    kept = (placed.select(*key, F.explode(F.arrays_zip("slots", "filled")).alias("pair"))
+            .where("pair.slots != 0").groupBy(*key, "pair.slots")
             .agg(F.expr("min(pair.filled) = max(pair.filled) OR bool_or(pair.filled = pair.slots)")
                  .cast("int").alias("one"))
             .groupBy(*key).agg(F.count("one").alias("slots"),
                                F.sum("one").alias("consistent")))
-    return (shares.join(kept, key, "left").where("slots IS NULL OR consistent = slots")
+    return (whole.join(kept, key, "left").where("slots IS NULL OR consistent = slots")
             .groupBy("doc_id", "item_id").agg(
                 F.max(F.struct("found", "windows", F.coalesce("slots", F.lit(0)).alias("slots"))).alias("best"))
             .select("doc_id", "item_id", "best.windows", "best.found", "best.slots"))
