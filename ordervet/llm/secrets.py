@@ -31,7 +31,7 @@ MIXED_BITS = 3.8
 #: Well-known harmless strings: UUIDs, placeholders, alphabets and digit runs.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
            r"(?i)example|placeholder|changeme|your[-_]?(key|token|secret)",
-           r"(?i)abcdefghij|0123456789|1234567890", r"^https?/|//")
+           r"(?i)abcdefghij|0123456789|1234567890", r"^https?/")
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -88,13 +88,18 @@ def _looks_random(found: Column, allowed: Sequence[str]) -> Column:
             & (highest_entropy(found) >= limit))
 
 
+def _starts_url(text: Column, match: Column) -> Column:
+    """Whether a match is what follows the colon of a URL; `//` elsewhere can be base64."""
+    return match["found"].startswith("//") & (F.substr(text, match["start"], F.lit(1)) == ":")
+
+
 def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """Add `secrets`, the spans of likely secrets in `text`, to each row.
 
     A span is a struct of `start`, `kind` (an index into KINDS) and `end`, sorted
     in that order. The first three kinds are patterns and always reported.
     Strings with a window of high entropy are added where no pattern covers
-    them, unless an expression of the allow-list matches. Null and empty texts
+    them, unless they start a URL or an expression of the allow-list matches. Null and empty texts
     have no spans. A column of that name is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -106,7 +111,7 @@ def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> Data
     assigned = F.filter(_matches(text, ASSIGN), lambda m: F.length(
         F.regexp_extract(m["found"], ASSIGN, 1)) >= SHORTEST_VALUE)
     base = F.concat(spans(assigned, 0), spans(_matches(text, ACCESS), 1), spans(_matches(text, HEX), 2))
-    likely = F.filter(_matches(text, CANDIDATE), lambda m: _looks_random(m["found"], allowed))
+    likely = F.filter(_matches(text, CANDIDATE), lambda m: ~_starts_url(text, m) & _looks_random(m["found"], allowed))
     found = documents.withColumns({"secrets": base, "_likely": spans(likely, 3)})
     extra = F.when(F.size("_likely") > 0, F.filter("_likely", lambda m: ~F.exists(
         "secrets", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))).otherwise(F.col("_likely"))
