@@ -98,8 +98,8 @@ def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> Data
 
     A span is a struct of `start`, `kind` (an index into KINDS) and `end`, sorted
     in that order. The first three kinds are patterns and always reported.
-    Strings with a window of high entropy are added where no pattern covers
-    them, unless they start a URL or an expression of the allow-list matches. Null and empty texts
+    Strings with a window of high entropy are added where patterns do not cover
+    them fully, unless they start a URL or an expression of the allow-list matches. Null and empty texts
     have no spans. A column of that name is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -112,9 +112,13 @@ def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> Data
         F.regexp_extract(m["found"], ASSIGN, 1)) >= SHORTEST_VALUE)
     base = F.concat(spans(assigned, 0), spans(_matches(text, ACCESS), 1), spans(_matches(text, HEX), 2))
     likely = F.filter(_matches(text, CANDIDATE), lambda m: ~_starts_url(text, m) & _looks_random(m["found"], allowed))
-    found = documents.withColumns({"secrets": base, "_likely": spans(likely, 3)})
-    extra = F.when(F.size("_likely") > 0, F.filter("_likely", lambda m: ~F.exists(
-        "secrets", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))).otherwise(F.col("_likely"))
+    found = documents.withColumns({"secrets": F.array_sort(base), "_likely": spans(likely, 3)})
+
+    def covered(m: Column) -> Column:
+        return F.aggregate("secrets", m["start"], lambda at, b: F.when(
+            b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)) >= m["end"]
+
+    extra = F.when(F.size("_likely") > 0, F.filter("_likely", lambda m: ~covered(m))).otherwise(F.col("_likely"))
     return found.withColumn("secrets", F.array_sort(F.concat("secrets", extra))).drop("_likely")
 
 
