@@ -36,7 +36,7 @@ PER_LANGUAGE = 2000
 #: Size of the table of frequent pairs: 16 MB. With more than some ten million of
 #: them it lets more rare phrases through, which costs disk but changes no result.
 TABLE_BITS = 27
-#: Hashes that are combined before they are sent on.
+#: Numbers that are held to combine them before they are sent on: four for each phrase that is followed up.
 BATCH = 1 << 22
 
 _PRIME, _RADIX = (1 << 31) - 1, 1_000_003
@@ -156,7 +156,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], table: Broadcast, longest: i
             held.append((prints, counts, own, np.zeros(len(own), np.uint64)))
             for n, at, prints in _candidates(phrases, table.value, longest):
                 held.append((prints, np.ones(len(at), np.int64), own[phrases.words.rows[at]], phrases.checks(at, n)))
-            if sum(len(x[0]) for x in held) >= BATCH:
+            if 4 * sum(len(x[0]) for x in held) >= BATCH:
                 yield _grouped(held)
                 held = []
     if held:
