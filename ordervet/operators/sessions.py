@@ -29,8 +29,11 @@ bucket table moves. The whole scan shuffles the orders once; the other
 exchanges carry bucket aggregates.
 
 Totals are summed in ``(ts, seq)`` order inside a bucket and bucket by bucket
-across a session; with whole-number values this is exact, with fractional
-values it can differ from a strictly sequential fold in the last bit.
+across a session. With fractional values that can differ from one sum in order
+by a rounding error, which decides a verdict if the total lies at the limit. The
+bucket table bounds this error and shows which buckets can hold a total so close
+to the limit. Only the orders up to the last such bucket of a session are summed
+again, all in order; a session is usually past the limit after a few orders.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordervet.schemas import SESSION_GAP
+from ordervet.schemas import FRAUD_LIMIT, SESSION_GAP
 
 _US = timedelta(microseconds=1)
 DEFAULT_BUCKET = timedelta(minutes=1)
@@ -71,12 +74,26 @@ def _bucket_width(gap: timedelta, bucket: timedelta | None) -> int:
     return width
 
 
+def _near_limit(limit: float) -> Column:
+    """Whether a running total within the bucket can be on either side of the limit.
+
+    Two ways to add n values differ by less than n * 2**-51 times the sum of their
+    sizes. Sums of whole numbers are exact. With a single order in the bucket its total
+    is known; else it lies between those with only the negative and only the positive
+    values added.
+    """
+    return F.expr(f"""_fraction_upto = 1 AND if(_brows = 1,
+        abs(_from + _bfinite - {limit}D) <= _slack,
+        _from + (_bfinite - _bsize) / 2 - _slack <= {limit}D
+        AND _from + (_bfinite + _bsize) / 2 + _slack >= {limit}D)""")
+
+
 def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
                  key: str = "customerId", time: str = "ts",
                  order: Sequence[str] = ("seq",), amount: str = "value",
                  last: Sequence[str] | None = None,
                  bucket: timedelta | None = None,
-                 changes: bool = False) -> DataFrame:
+                 changes: bool = False, limit: float | None = FRAUD_LIMIT) -> DataFrame:
     """Assign each order its session and running session total.
 
     Adds, per order:
@@ -99,6 +116,9 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
     - ``change_no``: number of the upsert this order causes in the
       customer's session changelog (its tombstone, if any, is one less).
 
+    ``limit`` is the total at which orders are judged: near it, ``total`` is the
+    sum in order to the last bit. None leaves that out.
+
     When ``last`` names columns, the result also has ``session_last``, the
     struct of those columns from the session's last order.
     """
@@ -113,12 +133,15 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
     # Level 1: the orders, one shuffle on (customer, bucket).
     in_bucket = Window.partitionBy(key, "_b").orderBy("_us", *order)
     running = in_bucket.rowsBetween(unbounded, current)
-    rows = (based
-            .withColumn("_prev_in", F.lag("_us").over(in_bucket))
-            .withColumn("_rank_in", F.row_number().over(in_bucket))
-            .withColumn("_run_in", F.sum(amount).over(running)))
-    if changes:
+
+    def placed(rows: DataFrame) -> DataFrame:
         rows = (rows
+                .withColumn("_prev_in", F.lag("_us").over(in_bucket))
+                .withColumn("_rank_in", F.row_number().over(in_bucket))
+                .withColumn("_run_in", F.sum(amount).over(running)))
+        if not changes:
+            return rows
+        return (rows
                 .withColumn("_step_in", (F.col("_prev_in").isNotNull()
                                          & (F.col("_us") > F.col("_prev_in"))
                                          ).cast("long"))
@@ -129,6 +152,10 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
             F.count(F.lit(1)).alias("_brows"), F.sum(amount).alias("_bsum")]
     if changes:
         aggs.append((F.count_distinct("_us") - 1).alias("_bsteps"))
+    if limit is not None:
+        finite = F.expr(f"if(abs({amount}) < double('Infinity'), {amount}, 0D)")
+        aggs += [F.sum(finite).alias("_bfinite"), F.sum(F.abs(finite)).alias("_bsize"),
+                 F.max((finite != F.rint(finite)).cast("int")).alias("_bfraction")]
     if last:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in last]),
                              F.struct("_us", *order)).alias("_blast"))
@@ -162,6 +189,16 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
                .withColumn("session_total", F.sum("_bsum").over(whole)))
     keep = [key, "_b", "_opens", "_prev_bmax", "session_no", "_rows_before",
             "_carry", "_s_start", "_s_end", "session_orders", "session_total"]
+    if limit is not None:
+        upto = by_session.rowsBetween(unbounded, current)
+        buckets = (buckets
+                   .withColumn("_from", F.coalesce("_carry", F.lit(0.0)))
+                   .withColumn("_fraction_upto", F.max("_bfraction").over(upto))
+                   .withColumn("_slack", F.sum("_brows").over(upto)
+                               * F.sum("_bsize").over(upto) * 2.0**-51)
+                   .withColumn("_again", F.coalesce(F.col("_b") <= F.max(
+                       F.when(_near_limit(limit), F.col("_b"))).over(whole), F.lit(False))))
+        keep.append("_again")
     if changes:
         keep.append("_tombs_before")
     if last:
@@ -176,11 +213,17 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
     total = F.when(F.col("_carry").isNull(), F.col("_run_in")).otherwise(
         F.col("_carry") + F.col("_run_in"))
 
-    out = rows.join(buckets, [key, "_b"], "inner")
+    if limit is None:
+        out = placed(based).join(buckets, [key, "_b"]).withColumn("total", total)
+    else:
+        in_order = Window.partitionBy(key, "session_no").orderBy("_us", *order).rowsBetween(unbounded, current)
+        again = (placed(based.join(buckets.where("_again"), [key, "_b"]))
+                 .withColumn("total", F.sum(amount).over(in_order)))
+        out = (placed(based).join(buckets.where("NOT _again"), [key, "_b"])
+               .withColumn("total", total).unionByName(again))
     out = (out
            .withColumn("session_start", F.timestamp_micros("_s_start"))
            .withColumn("session_end", F.timestamp_micros("_s_end"))
-           .withColumn("total", total)
            .withColumn("opens", first_in_bucket & F.col("_opens"))
            .withColumn("prev_ts", F.timestamp_micros(prev_us))
            .withColumn("order_no", order_no.cast("long")))

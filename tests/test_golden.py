@@ -1,6 +1,8 @@
 """Hand-built orders covering the session and verdict edge cases."""
 
+import random
 from datetime import datetime, timedelta, timezone
+from itertools import accumulate
 
 import pytest
 
@@ -73,6 +75,25 @@ def test_bucket_width_does_not_change_results(events, bucket):
     assert sorted(scanned.select(*cols).collect()) == sorted(base.select(*cols).collect())
 
 
+@pytest.mark.parametrize("bucket", [1, 7, 60, 3600])
+def test_totals_at_the_limit_are_sums_in_order(spark, bucket):
+    # Made-up amounts with cents, whose sum depends on the order of addition.
+    pick = random.Random(7)
+    sessions = [[(0, 89.05), (70, 374.03), (80, 536.92)]]
+    for _ in range(60):
+        parts = [round(pick.uniform(0, 300), 2) for _ in range(pick.randint(3, 9))]
+        sessions.append([(pick.choice([0, 5, 61, 400]) * i, v) for i, v in enumerate([*parts, round(1000 - sum(parts), 2), 0.01, -0.01])])
+    rows = [(f"{c}-{i}", str(c), "Created", "Jumpers", 1, v, T0 + timedelta(seconds=s), i)
+            for c, orders in enumerate(sessions) for i, (s, v) in enumerate(orders)]
+    scanned = session_scan(created_orders(spark.createDataFrame(rows, schemas.ORDER_EVENT)), bucket=timedelta(seconds=bucket))
+    want = {}
+    for c, orders in enumerate(sessions):
+        order = sorted(range(len(orders)), key=lambda i: (orders[i][0], i))
+        want |= {f"{c}-{i}": total >= 1000 for i, total in zip(order, accumulate(orders[i][1] for i in order))}
+    assert {r.id: r.total >= 1000 for r in scanned.collect()} == want
+    assert want["0-2"]
+
+
 def test_changelog(events):
     scanned = session_scan(created_orders(events), changes=True)
     changes = session_changelog(scanned).where("customerId in ('D', 'G')").collect()
