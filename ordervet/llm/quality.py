@@ -26,10 +26,8 @@ DIMENSIONS = 8
 NGRAMS = (2, 4)
 EPOCHS = 12
 RATE = 2.0
-#: Training reads at most this many documents, and this many n-grams of each,
-#: both chosen by hash. Scores always use every n-gram of the whole text.
+#: Training reads at most this many labelled documents, chosen by hash, and all of their text.
 SAMPLE_DOCUMENTS = 6000
-SAMPLE_FEATURES = 1500
 
 
 def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +40,7 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     hashes, rows = block.hashes(starts, ends), block.rows_of(starts)
     found, owners = [hashes], [rows]
     for back in (1, 2, 3):
-        again = np.flatnonzero(hashes[back:] == hashes[:-back]) + back
+        again = np.flatnonzero((hashes[back:] == hashes[:-back]) & (rows[back:] == rows[:-back])) + back
         found.append(np.full(len(again), back, np.uint64))
         owners.append(rows[again])
     letters = np.flatnonzero((block.data & 0xC0) != 0x80)
@@ -75,20 +73,20 @@ class Model:
         return 1 / (1 + np.exp(-(np.concatenate([np.zeros(0), *out]) + self.bias)))
 
 
-def train(samples: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Model:
-    """Fit embeddings and softmax layer to documents given as n-gram ids."""
+def train(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 0) -> Model:
+    """Fit embeddings and softmax layer to documents given as distinct n-gram ids with their shares."""
     random = np.random.default_rng(seed)
     table = random.uniform(-0.1, 0.1, (BUCKETS, DIMENSIONS))
     layer, bias = random.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
     steps, step = EPOCHS * max(len(samples), 1), 0
     for _ in range(EPOCHS):
         for i in random.permutation(len(samples)):
-            ids = samples[i]
+            ids, shares = samples[i]
             if not len(ids):
                 continue
             rate = RATE * (1 - step / steps) / 10
             step += 1
-            hidden = table[ids].mean(0)
+            hidden = shares @ table[ids]
             logits = hidden @ layer + bias
             chances = np.exp(logits - logits.max())
             error = chances / chances.sum()
@@ -100,17 +98,16 @@ def train(samples: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Model
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct n-gram ids, ascending, and how often each occurs."""
     for batch in batches:
         for block in blocks(batch.column(1)):
             ids, rows = features(block)
-            order = np.argsort(rows, kind="stable")
-            parts = np.split(ids[order], np.searchsorted(rows[order], np.arange(1, len(block))))
-            random = np.random.default_rng(0)
-            parts = [random.choice(x, SAMPLE_FEATURES, replace=False) if len(x) > SAMPLE_FEATURES else x
-                     for x in parts]
+            found, counts = np.unique(rows.astype(np.int64) * BUCKETS + ids, return_counts=True)
+            offsets = pa.array(np.searchsorted(found, np.arange(len(block) + 1) * BUCKETS).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(block.first, len(block)), pa.array(parts, pa.list_(pa.int32()))],
-                names=["label", "ids"])
+                [batch.column(0).slice(block.first, len(block)),
+                 *[pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (found % BUCKETS, counts)]],
+                names=["label", "ids", "counts"])
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -130,11 +127,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> Model:
     Without labelled documents the model gives every text one half.
     """
     rows = (labelled_sample(documents, labels, SAMPLE_DOCUMENTS)
-            .mapInArrow(_samples, "label int, ids array<int>").toArrow().sort_by("label"))
-    samples = [np.array(x, np.int32) for x in rows.column("ids").to_pylist()]
-    order = sorted(range(len(samples)), key=lambda i: samples[i].tobytes())
+            .mapInArrow(_samples, "label int, ids array<int>, counts array<int>").toArrow().combine_chunks())
     known = rows.column("label").to_numpy()
-    return train([samples[i] for i in order], known[order] if order else known)
+    ids, counts = ([x.values.to_numpy() for x in rows.column(c)] for c in ("ids", "counts"))
+    # The same order, and so the same model, however the documents lie in files.
+    order = sorted(range(len(ids)), key=lambda i: (known[i], ids[i].tobytes(), counts[i].tobytes()))
+    return train([(ids[i], counts[i] / counts[i].sum()) for i in order], known[order] if order else known)
 
 
 def score_quality(documents: DataFrame, model: Model) -> DataFrame:
