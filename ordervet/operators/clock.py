@@ -43,9 +43,9 @@ def stream_clock(orders: DataFrame, time: str = "ts", position: str = "seq",
 
 
 def prefix_max(df: DataFrame, keys: list[str], position: str, value: str,
-               out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+               out: str, block: int = DEFAULT_BLOCK, own: bool = False) -> DataFrame:
     """Add ``out``: max of ``value`` over rows of the same keys strictly
-    before this row's ``position`` (null if none).
+    before this row's ``position`` (null if none), or up to it with ``own``.
 
     Two levels again: a window inside blocks of positions and a per-block
     table for what lies in earlier blocks, so a key with many rows is spread
@@ -54,7 +54,7 @@ def prefix_max(df: DataFrame, keys: list[str], position: str, value: str,
     blk = F.expr(f"({position} - pmod({position}, {block})) div {block}")
     df = df.withColumn("_pblk", blk)
     in_block = Window.partitionBy(*keys, "_pblk").orderBy(position).rangeBetween(
-        Window.unboundedPreceding, -1)
+        Window.unboundedPreceding, 0 if own else -1)
     df = df.withColumn("_pin", F.max(value).over(in_block))
     blocks = df.groupBy(*keys, "_pblk").agg(F.max(value).alias("_pb"))
     earlier = Window.partitionBy(*keys).orderBy("_pblk").rowsBetween(
@@ -81,3 +81,9 @@ def prefix_sum(df: DataFrame, keys: list[str], position: str, value: str,
     df = df.join(blocks.select(*keys, "_sblk", "_scarry"), [*keys, "_sblk"])
     return (df.withColumn(out, F.col("_scarry") + F.col("_sin"))
             .drop("_sblk", "_sin", "_scarry"))
+
+
+def ranked_positions(events: DataFrame, position: str = "seq") -> DataFrame:
+    """Distinct positions with their ``rank``, from 0."""
+    places = events.select(position).distinct().withColumn("_one", F.lit(1))
+    return prefix_sum(places, [], position, "_one", "rank").select(position, (F.col("rank") - 1).alias("rank"))

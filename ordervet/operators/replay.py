@@ -1,111 +1,123 @@
-"""Replay of orders in arrival order under the stream job's close rule.
+"""Verdicts in arrival order, under the stream job's rule for closed sessions.
 
 The batch fraud check sorts each customer's orders by event time and drops
-nothing. The stream job instead sees orders in arrival order and drops an
-order whose session has already closed: with stream time the largest event
-time seen so far (all customers), a session is open while its end is at
-least ``stream time - gap - grace``, and closed sessions never change.
-
-The fold is sequential per customer, so it is cut into independent pieces:
-before an order, if every earlier order of the customer lies before the
-close limit, all of the customer's sessions are closed and nothing carried
-over can matter. Pieces are hash-partitioned, sorted, and folded by a
-streaming task function that holds only the current piece's open sessions.
-The clock and the cut points are two-level prefix scans (see
-``ordervet.operators.clock``); only a single never-closing session of one
-customer stays in one group.
+nothing. The stream job instead sees orders in arrival order and drops an order
+whose session has already closed: a session is open while its end is at least
+``stream time - gap``, and closed sessions never change.
+
+At any time a customer has at most one open session: two sessions lie more than
+a gap apart, so the earlier one has closed. That turns the replay into scans:
+
+1. An order finds no open session if all earlier orders of its customer lie
+   before the close limit. It then starts a piece: a new session if it is on time
+   itself, else it is dropped and stands alone.
+2. Every on-time order of a piece belongs to its session, and so does every late
+   one after the session's opening order in event time.
+3. Only late orders from before the opening one are judged in turn, as each can
+   move the session's start back. Their number depends on how late orders
+   arrive, not on how long the session lasts.
+4. Totals are running sums over blocks of positions (see ``session_scan``).
+
+No task holds a whole session. A run can start from the open sessions of an
+earlier one, which stand for all that happened before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordervet import schemas
-from ordervet.operators.clock import prefix_max, prefix_sum, stream_clock
+from ordervet.config import written
+from ordervet.operators.clock import DEFAULT_BLOCK, prefix_max, stream_clock
 from ordervet.operators.orders import created_orders
-from ordervet.operators.sessions import to_micros
+from ordervet.operators.sessions import nan_safe_verdict, session_scan, to_micros
+
+#: One row for each customer with an open session; times in microseconds.
+OPEN_SESSIONS = "customerId string, start_us long, end_us long, total double"
+#: Position of a stored session: before all orders.
+_STORED = -1
+_ENDLESS = timedelta(days=10**7)
+
 
-REPLAY = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("orderId", T.StringType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("total", T.DoubleType()),
-    T.StructField("validationResult", T.StringType()),
-])
+def _closed_to(gap_us: int):
+    """Positions of late orders that lie more than a gap before their session."""
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece, start = None, 0
+        for rows in batches:
+            dropped = []
+            for customer, at, opened, seq, us, on_time in zip(
+                    *(rows[c] for c in ("customerId", "piece", "opened_us", "seq", "us", "on_time"))):
+                if (customer, at) != piece:
+                    piece, start = (customer, at), opened
+                if on_time or us >= start - gap_us:
+                    start = min(start, us)
+                else:
+                    dropped.append((customer, seq))
+            yield pd.DataFrame(dropped, columns=["customerId", "seq"])
+    return judge
 
 
-def _fold_stream(gap_us: int, grace_us: int, limit: float):
-    """Fold sorted (customer, segment, seq) rows batch by batch.
+def judge_arrivals(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
+                   limit: float = schemas.FRAUD_LIMIT, opened: DataFrame | None = None) -> DataFrame:
+    """Judge orders in the order of ``seq``, which is not negative.
 
-    Segments arrive contiguously, so only the current segment's open
-    sessions are held, whatever the partition's size.
+    ``orders`` has ``customerId``, ``seq``, ``id``, ``us`` (event time), ``value``
+    and ``clock_us``, the stream time so far as other customers tell it, or null.
+    ``opened`` holds open sessions from before (see ``OPEN_SESSIONS``), one for a
+    customer at most.
+
+    Returns a row for each order, with ``accepted``, ``total`` and
+    ``validationResult``, and one for each stored session, with ``seq`` -1. The
+    other columns are for ``open_sessions``.
     """
-    def fold(batches):
-        current = None
-        starts, ends, totals = [], [], []
-        for pdf in batches:
-            out = []
-            for cust, seg, seq, oid, us, clock, value in zip(
-                    pdf["customerId"], pdf["segment"], pdf["seq"], pdf["id"],
-                    pdf["us"], pdf["clock_us"], pdf["value"]):
-                if (cust, seg) != current:
-                    current = (cust, seg)
-                    starts, ends, totals = [], [], []
-                close = int(clock) - gap_us - grace_us
-                if ends and min(ends) < close:
-                    keep = [i for i in range(len(ends)) if ends[i] >= close]
-                    starts = [starts[i] for i in keep]
-                    ends = [ends[i] for i in keep]
-                    totals = [totals[i] for i in keep]
-                us = int(us)
-                found = [i for i in range(len(ends))
-                         if ends[i] >= us - gap_us and starts[i] <= us + gap_us]
-                m_end = max([us] + [ends[i] for i in found])
-                if m_end < close:
-                    out.append((int(seq), oid, False, None, None))
-                    continue
-                m_start = min([us] + [starts[i] for i in found])
-                total = 0.0
-                for i in sorted(found, key=lambda j: starts[j]):
-                    total += totals[i]
-                total += float(value)
-                for i in sorted(found, reverse=True):
-                    del starts[i], ends[i], totals[i]
-                starts.append(m_start)
-                ends.append(m_end)
-                totals.append(total)
-                verdict = None if total != total else ("Fail" if total >= limit else "Pass")
-                out.append((int(seq), oid, True, total, verdict))
-            yield pd.DataFrame(out, columns=[f.name for f in REPLAY.fields])
-    return fold
+    gap_us = to_micros(gap)
+    rows = orders.select("customerId", "seq", "id", "us", F.col("us").alias("start_us"), "value", "clock_us")
+    if opened is not None:
+        rows = rows.unionByName(opened.select(
+            "customerId", F.lit(_STORED).cast("long").alias("seq"), F.lit(None).cast("string").alias("id"),
+            F.col("end_us").alias("us"), "start_us", F.col("total").alias("value"), F.lit(None).cast("long").alias("clock_us")))
+    rows = (prefix_max(rows, ["customerId"], "seq", "us", "_seen")
+            .withColumn("_close", F.greatest("clock_us", "_seen", "us") - gap_us)
+            .withColumn("on_time", F.col("us") >= F.col("_close"))
+            .withColumn("_opener", F.expr("""if(_seen IS NULL OR _seen < _close,
+                struct(seq AS piece, if(on_time, start_us, NULL) AS opened_us), NULL)""")))
+    rows = written(rows.drop("clock_us", "_close", "_seen"), "arrivals")
+    rows = prefix_max(rows, ["customerId"], "seq", "_opener", "_piece", own=True)
+    rows = written(rows.select("customerId", "seq", "id", "us", "start_us", "value", "on_time", "_piece.*"), "pieces")
+
+    dropped = written(rows.where("us < opened_us AND seq != piece")
+               .select("customerId", "piece", "opened_us", "seq", "us", "on_time")
+               .repartition("customerId", "piece").sortWithinPartitions("customerId", "piece", "seq")
+               .mapInPandas(_closed_to(gap_us), "customerId string, seq long").distinct(), "dropped")
+    rows = (rows.join(dropped.withColumn("_dropped", F.lit(True)), ["customerId", "seq"], "left")
+            .withColumn("accepted", F.expr("opened_us IS NOT NULL AND _dropped IS NULL"))
+            .withColumn("_amount", F.expr("if(accepted, value, 0D)"))
+            .withColumn("session", F.struct("customerId", "piece"))
+            .withColumn("_at", F.timestamp_micros("seq")))
+    summed = session_scan(rows, _ENDLESS, "session", "_at", amount="_amount", limit=limit,
+                          bucket=timedelta(microseconds=DEFAULT_BLOCK))
+    return summed.select("customerId", "seq", F.col("id").alias("orderId"), "accepted",
+                         F.expr("if(accepted, total, NULL)").alias("total"),
+                         "piece", "order_no", "start_us", "us").withColumn(
+        "validationResult", nan_safe_verdict(F.col("total"), limit))
+
+
+def open_sessions(judged: DataFrame, clock_us: int, gap: timedelta = schemas.SESSION_GAP) -> DataFrame:
+    """What ``judge_arrivals`` leaves open at a stream time, as input for its next run."""
+    ends = judged.where("accepted").groupBy("customerId", "piece").agg(
+        F.min("start_us").alias("start_us"), F.max("us").alias("end_us"), F.max_by("total", "order_no").alias("total"))
+    return ends.where(F.col("end_us") >= clock_us - to_micros(gap)).drop("piece")
 
 
 def late_order_replay(events: DataFrame, gap: timedelta = schemas.SESSION_GAP,
-                      grace: timedelta = schemas.GRACE,
                       limit: float = schemas.FRAUD_LIMIT) -> DataFrame:
     """Each Created order replayed in arrival order: accepted or dropped,
     its running session total and verdict."""
-    gap_us, grace_us = to_micros(gap), to_micros(grace)
     orders = created_orders(events).withColumn("us", F.unix_micros("ts"))
-    clock = stream_clock(orders).select("seq", "clock_us")
-    orders = orders.join(clock, "seq")
-    orders = prefix_max(orders, ["customerId"], "seq", "us", "_seen")
-    cut = (F.col("_seen").isNull()
-           | (F.col("_seen") < F.col("clock_us") - gap_us - grace_us)).cast("long")
-    orders = prefix_sum(orders.withColumn("_cut", cut), ["customerId"], "seq",
-                        "_cut", "segment")
-    replayed = (orders.select("customerId", "segment", "seq", "id", "us", "clock_us",
-                              "value")
-                .repartition("customerId", "segment")
-                .sortWithinPartitions("customerId", "segment", "seq")
-                .mapInPandas(_fold_stream(gap_us, grace_us, limit), REPLAY))
-    # pandas hands NaN back as NULL; an accepted order always has a total.
-    nan = F.lit(float("nan"))
-    return replayed.withColumn(
-        "total", F.when(F.col("accepted") & F.col("total").isNull(), nan)
-        .otherwise(F.col("total")))
+    orders = orders.join(stream_clock(orders).select("seq", "clock_us"), "seq")
+    return judge_arrivals(orders, gap, limit).select("seq", "orderId", "accepted", "total", "validationResult")

@@ -7,13 +7,15 @@ one task as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordervet import schemas
+from ordervet.config import written
 from ordervet.operators.orders import CREATED, created_orders
 from ordervet.operators.sessions import session_table
 from ordervet.plans.fraud import judged_orders
@@ -410,29 +412,60 @@ def late_order_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_order_replay(read_order_events(spark, folder))
 
 
+def _counted(judged: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Failed and passed rows of each arrival position."""
+    return judged.groupBy(*keys, "seq").agg(
+        F.first("orderId").alias(f"{name}_id"),
+        *[F.count_if(F.col("validationResult") == result).alias(f"{name}_{result.lower()}") for result in ("Fail", "Pass")],
+        *([F.count_if(~F.col("accepted")).alias(f"{name}_dropped")] if "accepted" in judged.columns else []))
+
+
+def _drift(batch: DataFrame, other: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Positions at which a replay's verdicts differ from the batch check's."""
+    counts = ["batch_fail", "batch_pass", f"{name}_fail", f"{name}_pass", f"{name}_dropped"]
+    both = _counted(batch, "batch", *keys).join(_counted(other, name, *keys), [*keys, "seq"], "full_outer")
+    return both.select(*keys, "seq", F.coalesce("batch_id", f"{name}_id").alias("orderId"),
+                       *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]).where(
+        f"batch_fail != {name}_fail OR batch_pass != {name}_pass")
+
+
 def verdict_drift(events: DataFrame) -> DataFrame:
     """Orders whose verdict differs between the batch check and the replay."""
     from ordervet.operators.replay import late_order_replay
-    batch = (judged_orders(events)
-             .groupBy("seq").agg(
-                 F.first("id").alias("orderId"),
-                 F.count(F.when(F.col("validationResult") == "Fail", 1)).alias("batch_fail"),
-                 F.count(F.when(F.col("validationResult") == "Pass", 1)).alias("batch_pass")))
-    replay = (late_order_replay(events)
-              .groupBy("seq").agg(
-                  F.first("orderId").alias("replay_id"),
-                  F.count(F.when(F.col("validationResult") == "Fail", 1)).alias("replay_fail"),
-                  F.count(F.when(F.col("validationResult") == "Pass", 1)).alias("replay_pass"),
-                  F.count(F.when(~F.col("accepted"), 1)).alias("replay_dropped")))
-    both = batch.join(replay, "seq", "full_outer")
-    zero = F.lit(0).cast("long")
-    out = both.select(
-        "seq", F.coalesce("orderId", "replay_id").alias("orderId"),
-        *[F.coalesce(c, zero).alias(c) for c in
-          ("batch_fail", "batch_pass", "replay_fail", "replay_pass", "replay_dropped")])
-    return out.where((F.col("batch_fail") != F.col("replay_fail"))
-                     | (F.col("batch_pass") != F.col("replay_pass")))
+    batch = judged_orders(events).withColumnRenamed("id", "orderId")
+    return _drift(batch, late_order_replay(events), "replay")
 
 
 def verdict_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     return verdict_drift(read_order_events(spark, folder))
+
+
+def stream_vs_batch_drift(events: DataFrame, sizes: Sequence[int] = (1, 6, 30)) -> DataFrame:
+    """Orders whose verdict depends on being judged in a stream of micro-batches.
+
+    The log is cut into as many equal micro-batches as each of ``sizes`` says. A stream
+    knows the other customers' event times only from earlier micro-batches, so their
+    size decides which late orders it drops. All sizes are judged in one run, each with
+    customers of its own.
+    """
+    from ordervet.operators.clock import ranked_positions
+    from ordervet.operators.replay import judge_arrivals
+    places = written(ranked_positions(events), "positions")
+    n = places.count()
+    orders = created_orders(events).withColumn("us", F.unix_micros("ts")).join(places, "seq").withColumn(
+        "micro_batches", F.explode(F.array(*[F.lit(k) for k in sizes]))).withColumn(
+        "batch", F.expr(f"rank * micro_batches div {max(n, 1)}"))
+    # One row for each micro-batch: their number is a parameter.
+    before = Window.partitionBy("micro_batches").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = orders.groupBy("micro_batches", "batch").agg(F.max("us").alias("latest")).withColumn(
+        "clock_us", F.max("latest").over(before)).drop("latest")
+    own = F.concat_ws("/", "micro_batches", "customerId")
+    judged = judge_arrivals(orders.join(F.broadcast(clocks), ["micro_batches", "batch"]).withColumn("customerId", own))
+    judged = judged.withColumn("micro_batches", F.substring_index("customerId", "/", 1).cast("int"))
+    batch = judged_orders(events).withColumnRenamed("id", "orderId").withColumn(
+        "micro_batches", F.explode(F.array(*[F.lit(k) for k in sizes])))
+    return _drift(batch, judged, "stream", "micro_batches")
+
+
+def stream_vs_batch_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_vs_batch_drift(read_order_events(spark, folder))

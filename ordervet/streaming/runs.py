@@ -52,13 +52,6 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
 
 
-def fraud_check_stream(orders: DataFrame, sink: str, checkpoint: str,
-                       available_now: bool = True, **fold) -> StreamingQuery:
-    """Stream verdicts of a streaming order log into a parquet folder."""
-    return append_to_files(verdict_stream(session_events(orders, **fold)),
-                           sink, checkpoint, available_now)
-
-
 def session_changelog_stream(orders: DataFrame, sink: str, checkpoint: str,
                              available_now: bool = True, **fold) -> StreamingQuery:
     """Stream the session table's changes into a parquet folder."""

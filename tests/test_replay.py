@@ -1,24 +1,42 @@
 """The distributed replay equals a one-pass Python replay of the whole log."""
 
+import bisect
+import random
+from collections import Counter
+from datetime import datetime, timedelta, timezone
+
 import pyarrow.parquet as pq
 import pytest
 
+from ordervet import schemas
+from ordervet.operators.replay import late_order_replay
 from ordervet.plans import reports
+from ordervet.plans.fraud import judged_orders
+from ordervet.streaming import batches
 from tests.conftest import data_dir
 
 GAP = 3600 * 1_000_000
 
 
-def brute_force(rows):
+def brute_force(rows, batch_of=None):
+    """One pass over the log; with ``batch_of``, as a stream of micro-batches sees it.
+
+    A stream knows other customers' event times from earlier micro-batches only.
+    """
     orders = [r for r in rows if r["state"] == "Created" and r["customerId"] is not None
               and r["ts"] is not None and r["price"] is not None]
     orders.sort(key=lambda r: r["seq"])
-    clock = None
+    clock, clocks, latest = None, {}, {}
     open_sessions = {}
     out = []
     for r in orders:
         us = round(r["ts"].timestamp() * 1_000_000)
-        clock = us if clock is None else max(clock, us)
+        if batch_of is None:
+            clock = us if clock is None else max(clock, us)
+        else:
+            batch, key = batch_of(r["seq"]), r["customerId"]
+            clocks[key] = clock = max([us, clocks.get(key, us), *(v for b, v in latest.items() if b < batch)])
+            latest[batch] = max(us, latest.get(batch, us))
         close = clock - GAP
         sessions = [s for s in open_sessions.get(r["customerId"], []) if s[1] >= close]
         found = [s for s in sessions if s[1] >= us - GAP and s[0] <= us + GAP]
@@ -41,6 +59,62 @@ def norm(rows):
                   for s, i, a, t, v in rows)
 
 
+def late_orders(seed, n=400, customers=3):
+    """Made-up orders: one customer has most of them, and many arrive hours late."""
+    pick = random.Random(seed)
+    now, rows = datetime(2024, 1, 1, tzinfo=timezone.utc), []
+    for seq in range(n):
+        now += timedelta(minutes=pick.choice([0, 1, 20, 45, 80]) if pick.random() < 0.4 else 2)
+        late = timedelta(minutes=pick.choice([0, 0, 0, 30, 60, 61, 119, 200]))
+        row = {"id": f"o{seq}", "customerId": f"c{min(pick.randrange(9), customers)}", "state": "Created",
+               "product": "Jumpers", "quantity": 1, "price": pick.choice([100.0, 250.5, 33.1, -80.0]),
+               "ts": now - late, "seq": seq * 40_000}
+        rows += [row] * pick.choice([1, 1, 1, 2])
+    return rows
+
+
+def frame(spark, rows):
+    return spark.createDataFrame([tuple(r[f.name] for f in schemas.ORDER_EVENT) for r in rows], schemas.ORDER_EVENT)
+
+
+def test_made_up_late_orders_equal_brute_force(spark):
+    rows = [r | {"seq": r["seq"] + seed} for seed in range(4) for r in late_orders(seed)]
+    got = late_order_replay(frame(spark, rows)).collect()
+    assert norm(map(tuple, got)) == norm(brute_force(rows))
+    assert 0 < sum(not r.accepted for r in got) < 0.8 * len(got)
+
+
+def test_stream_of_micro_batches_equals_brute_force(spark, tmp_path):
+    """Also after a stop, and if a finished micro-batch is judged again."""
+    rows = late_orders(7)
+    cuts = [0, 130 * 40_000, 140 * 40_000, 300 * 40_000, 400 * 40_000]
+    batches.hand_over(spark, f"{tmp_path}/out")
+    for a, b in zip(cuts, cuts[1:]):
+        frame(spark, [r for r in rows if a <= r["seq"] < b]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schemas.ORDER_EVENT).parquet(f"{tmp_path}/in")
+        batches.judge_stream(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    done = batches.committed(spark, f"{tmp_path}/out").where("batch = 1").first()
+    batches._commit(spark, f"{tmp_path}/out", *done)
+    want = brute_force(rows, lambda seq: bisect.bisect(cuts, seq))
+    assert norm(map(tuple, batches.stream_verdicts(spark, f"{tmp_path}/out").collect())) == norm(want)
+    dropped = batches.committed(spark, f"{tmp_path}/out").agg({"dropped": "sum"}).first()[0]
+    assert dropped == sum(not row[2] for row in want) > 0
+
+
+def test_drift_of_streams_equals_brute_force(spark):
+    rows = late_orders(8)
+    places = {seq: i for i, seq in enumerate(sorted({r["seq"] for r in rows}))}
+    batch = Counter((r.seq, r.validationResult) for r in judged_orders(frame(spark, rows)).collect())
+    want = set()
+    for k in (1, 6, 30):
+        stream = Counter((r[0], r[4]) for r in brute_force(rows, lambda seq: places[seq] * k // len(places)))
+        for seq in places:
+            counts = [x[seq, v] for x in (batch, stream) for v in ("Fail", "Pass")]
+            if counts[:2] != counts[2:]:
+                want.add((k, seq, f"o{seq // 40_000}", *counts, stream[seq, None]))
+    assert want and {tuple(r) for r in reports.stream_vs_batch_drift(frame(spark, rows)).collect()} == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_replay_matches_brute_force(spark, scale):
     folder = data_dir(scale)
