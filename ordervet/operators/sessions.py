@@ -216,7 +216,7 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
     if limit is None:
         out = placed(based).join(buckets, [key, "_b"]).withColumn("total", total)
     else:
-        in_order = Window.partitionBy(key, "session_no").orderBy("_us", *order).rowsBetween(unbounded, current)
+        in_order = Window.partitionBy(key, "session_no").orderBy("_b", "_rank_in").rowsBetween(unbounded, current)
         again = (placed(based.join(buckets.where("_again"), [key, "_b"]))
                  .withColumn("total", F.sum(amount).over(in_order)))
         out = (placed(based).join(buckets.where("NOT _again"), [key, "_b"])

@@ -252,6 +252,37 @@ def order_value_encode_job(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
+def order_value_messages(events: DataFrame, gap: timedelta = schemas.SESSION_GAP) -> DataFrame:
+    """Each Created order with its running total as a JSON OrderValue, keyed by customer.
+
+    ``offset`` is the order's place among those of its customer.
+    """
+    return session_scan(created_orders(events), gap=gap).select(
+        "seq", F.col("order_no").alias("offset"), utf8(F.col("customerId")).alias("key"),
+        utf8(jsonfmt.order_value_json()).alias("value"))
+
+
+def restore_totals(decoded: DataFrame) -> DataFrame:
+    """Each customer's latest order and session total, from decoded OrderValue messages.
+
+    Messages that did not decode count for nothing; a customer without others has no row.
+    """
+    last = decoded.where("reason IS NULL").groupBy("key").agg(
+        F.max_by(F.struct("seq", "order", F.col("session_total").alias("value")), "offset").alias("last"))
+    return last.select(key_text().alias("customerId"), "last.*")
+
+
+def customer_total_restore_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore customers' totals from JSON OrderValue messages, quarantining rejects."""
+    messages = order_value_messages(read_order_events(spark, folder)).withColumnRenamed("value", "raw")
+    decoded = jsonfmt.decode_records(messages, schemas.ORDER_VALUE, "raw").withColumnRenamed("value", "session_total")
+    base = fresh_dir(spark, "customer-total-restore")
+    decoded = _stage(decoded, f"{base}/decoded")
+    decoded.where("reason IS NOT NULL").select("seq", "key", F.col("raw").alias("value"), "reason").write.parquet(
+        f"{base}/quarantine")
+    return restore_totals(decoded)
+
+
 def render_orders(events: DataFrame) -> DataFrame:
     """The producer's log line for each order of the log."""
     fields = [text_or_null(F.col(c)) for c in ("id", "customerId", "state", "product")]

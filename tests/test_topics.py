@@ -7,6 +7,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from ordervet import schemas
 from ordervet.functions.json import decode_validations
 from ordervet.plans import topics
 from tests import plain_codecs as ref
@@ -170,7 +171,7 @@ def test_json_verdict_rejects(spark):
     good = '{"orderId":"a\\nb","checkType":"FraudCheck","validationResult":"Pass"}'
     cases = [(good, None), (' {"more":[1],' + good[1:] + " \n", None),
              (None, "null_value"), ("\0\0\0", "not_json"), (good + "]x}", "not_json"),
-             ("[" + good + "]", "not_json"), (good.replace("orderId", "id"), "missing_field"),
+             ("[" + good + "]", "not_json"), ('{"more":1,"more":2,' + good[1:], "not_json"), (good.replace("orderId", "id"), "missing_field"),
              (good.replace('"Pass"', "null"), "missing_field"),
              (good.replace('"a\\nb"', "7"), "bad_type"), (good.replace("Pass", "pass"), "bad_enum")]
     rows = [(i, text and text.encode()) for i, (text, _) in enumerate(cases)] + [(len(cases), b"\xff{}")]
@@ -179,6 +180,22 @@ def test_json_verdict_rejects(spark):
     assert [r.orderId for r in got if r.reason is None] == ["a\nb", "a\nb"]
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_customer_totals_are_restored_from_json(spark, scale):
+    log = [r for r in pq.read_table(f"{data_dir(scale)}/order_events.parquet").to_pylist()
+           if r["state"] == "Created" and None not in (r["customerId"], r["ts"], r["price"])]
+    want, sessions = {}, {}
+    for r in sorted(log, key=lambda r: (r["ts"], r["seq"])):
+        last, total = sessions.get(r["customerId"], (None, 0.0))
+        total = r["quantity"] * r["price"] + (total if last and r["ts"] - last <= timedelta(hours=1) else 0.0)
+        sessions[r["customerId"]] = r["ts"], total
+        if math.isfinite(total) and r["product"] in schemas.PRODUCTS:
+            want[r["customerId"]] = (r["seq"], tuple(r[f] for f in schemas.ORDER_FIELDS), round(total, 6))
+    got = topics.customer_total_restore_job(spark, data_dir(scale)).collect()
+    assert {r.customerId: (r.seq, tuple(r.order), round(r.value, 6)) for r in got} == want
+    assert len(got) == len(want)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_order_validation_status(spark, scale):
     folder = data_dir(scale)
