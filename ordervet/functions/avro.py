@@ -4,7 +4,7 @@ A framed message is byte ``0x00``, the writer schema id as 4 bytes big-endian,
 then the Avro binary body. The order records need only records, strings,
 ints, longs, doubles and enums. Encoding is written with built-in column
 functions (hex, shifts, concat), so it stays inside whole-stage code
-generation; decoding walks each body in an Arrow-batched task function.
+generation; decoding reads all bodies of an Arrow batch together, as arrays.
 Neither needs an Avro library on the cluster.
 
 Decoding reads each body with the writer schema named by its id and maps
@@ -19,16 +19,18 @@ int/long/enum index = zigzag varint; double = 8 bytes little-endian IEEE 754.
 from __future__ import annotations
 
 import json
-import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_REGISTRY_ROWS = 100_000
-_DOUBLE = struct.Struct("<d")
 
 # Reasons a framed message is rejected, in the order they are checked.
 NULL_VALUE = "null_value"
@@ -37,6 +39,7 @@ BAD_MAGIC = "bad_magic"
 UNKNOWN_SCHEMA = "unknown_schema"
 WRONG_SUBJECT = "wrong_subject"
 BAD_BODY = "bad_body"
+REASONS = [NULL_VALUE, TOO_SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, WRONG_SUBJECT, BAD_BODY]
 
 
 # ----------------------------------------------------------------------------
@@ -116,45 +119,114 @@ def latest_schema(schemas: Sequence[WriterSchema], subject: str) -> WriterSchema
 # Decoding
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    raw = shift = 0
-    for _ in range(10):
-        b = buf[pos]
-        pos += 1
-        raw |= (b & 0x7F) << shift
-        shift += 7
-        if b < 0x80:
-            return (raw >> 1) ^ -(raw & 1), pos
-    raise ValueError("varint too long")
+class _Bodies:
+    """A reader that moves through the Avro bodies of many messages at once.
 
+    ``at`` is the place in ``data`` that it has reached in each message, ``end`` where the
+    message ends, and ``ok`` whether all was well so far.
+    """
 
-def _read_body(body: bytes, leaves: Sequence[Leaf]) -> list:
-    """Values of one Avro body in leaf order; raises on any defect."""
-    pos, out = 0, []
-    for leaf in leaves:
+    def __init__(self, data: np.ndarray, at: np.ndarray, end: np.ndarray) -> None:
+        self.data, self.at, self.end = np.append(data, np.zeros(8, np.uint8)), at.copy(), end
+        self.ok = np.ones(len(at), bool)
+
+    def _taken(self, size: np.ndarray | int) -> np.ndarray:
+        """Move on by so many bytes, where the message has them; returns the old places."""
+        self.ok &= (size >= 0) & (size <= self.end - self.at)
+        before = np.where(self.ok, self.at, 0)
+        self.at = np.where(self.ok, before + size, self.end)
+        return before
+
+    def varint(self) -> np.ndarray:
+        raw, more = np.zeros(len(self.at), np.uint64), self.ok.copy()
+        for k in range(10):
+            self.ok &= ~more | (self.at < self.end)
+            more &= self.ok
+            if not more.any():
+                break
+            byte = np.where(more, self.data[self.at], 0).astype(np.uint64)
+            raw |= (byte & np.uint64(127)) << np.uint64(7 * k)
+            self.at += more
+            more &= byte > (127 if k < 9 else 1)
+        self.ok &= ~more
+        return (raw >> np.uint64(1)).view(np.int64) ^ -(raw & np.uint64(1)).view(np.int64)
+
+    def double(self) -> np.ndarray:
+        return self.data[self._taken(8)[:, None] + np.arange(8)].view("<f8").ravel()
+
+    def string(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and sizes."""
+        size = self.varint()
+        return self._taken(size), np.where(self.ok, size, 0)
+
+    def leaf(self, leaf: Leaf) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
         if leaf.kind == "string":
-            n, pos = _read_varint(body, pos)
-            if n < 0 or pos + n > len(body):
-                raise ValueError("truncated string")
-            out.append(body[pos:pos + n].decode("utf-8"))
-            pos += n
-        elif leaf.kind == "double":
-            if pos + 8 > len(body):
-                raise ValueError("truncated double")
-            out.append(_DOUBLE.unpack_from(body, pos)[0])
-            pos += 8
+            return self.string()
+        if leaf.kind == "double":
+            return self.double()
+        value = self.varint()
+        low, high = {"enum": (0, len(leaf.symbols)), "int": (-2**31, 2**31)}.get(leaf.kind, (-2**63, None))
+        self.ok &= (value >= low) & (high is None or value < high)
+        return value
+
+
+def _text_array(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Slices of a buffer as a text column; that they are valid UTF-8 is checked later."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    taken = data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(taken)])
+
+
+def _named(codes: np.ndarray, names: Sequence[str]) -> pa.Array:
+    """Names by their number; -1 is null."""
+    return pa.DictionaryArray.from_arrays(pa.array(codes, pa.int32(), mask=codes < 0), pa.array(names, pa.string())).cast(
+        pa.string())
+
+
+def _decoded(values: pa.Array, registry: Sequence[WriterSchema], subject: str, target: Sequence[Leaf]) -> list[pa.Array]:
+    """Schema id, reason and fields of a column of messages."""
+    values, n = values.cast(pa.large_binary()), len(values)
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset:values.offset + n + 1] if n else np.zeros(1, np.int64)
+    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(1, np.uint8)
+    start, end = offsets[:-1], offsets[1:]
+    head = data[np.minimum(start[:, None] + np.arange(5), len(data) - 1)].astype(np.int64)
+    ids = head[:, 1:] @ (256 ** np.arange(3, -1, -1))
+    known, mine = ([s.schema_id for s in registry if subject in (None, s.subject)] for subject in (None, subject))
+    reasons = np.select([values.is_null().to_numpy(zero_copy_only=False), end - start < 5, head[:, 0] != 0,
+                         ~np.isin(ids, known), ~np.isin(ids, mine)], range(5), -1)
+    fields = [[np.zeros(n, np.int64), np.zeros(n, np.int64)] if leaf.kind == "string"
+              else np.zeros(n, np.float64 if leaf.kind == "double" else np.int64) for leaf in target]
+    symbols = [sorted({x for s in registry for leaf in s.leaves for x in leaf.symbols if leaf.path == own.path})
+               for own in target]
+    for schema in registry:
+        rows = np.flatnonzero((reasons < 0) & (ids == schema.schema_id))
+        if schema.subject != subject or not len(rows):
+            continue
+        reader = _Bodies(data, start[rows] + 5, end[rows])
+        found = {leaf.path: (leaf, reader.leaf(leaf)) for leaf in schema.leaves}
+        complete = all(leaf.path in found for leaf in target)
+        reasons[rows[~(reader.ok & (reader.at == reader.end) & complete)]] = REASONS.index(BAD_BODY)
+        for own, field_, names in zip(target, fields, symbols) if complete else ():
+            leaf, value = found[own.path]
+            if leaf.kind == "string":
+                field_[0][rows], field_[1][rows] = value
+            elif leaf.kind == "enum":
+                places = np.array([names.index(x) for x in leaf.symbols])
+                field_[rows] = places[np.clip(value, 0, len(places) - 1)]
+            else:
+                field_[rows] = value
+    bad = reasons >= 0
+    columns = []
+    for leaf, value, names in zip(target, fields, symbols):
+        if leaf.kind == "string":
+            columns.append(_text_array(data, value[0], np.where(bad, 0, value[1])).cast(pa.string()))
+        elif leaf.kind == "enum":
+            columns.append(_named(np.where(bad, -1, value), names))
         else:
-            v, pos = _read_varint(body, pos)
-            if leaf.kind == "enum":
-                if not 0 <= v < len(leaf.symbols):
-                    raise ValueError("enum index out of range")
-                v = leaf.symbols[v]
-            elif leaf.kind == "int" and not -(1 << 31) <= v < (1 << 31):
-                raise ValueError("int out of range")
-            out.append(v)
-    if pos != len(body):
-        raise ValueError("bytes left after the body")
-    return out
+            columns.append(pa.array(np.where(bad, 0, value), {"int": pa.int32(), "long": pa.int64()}.get(leaf.kind), mask=bad))
+    headless = (reasons >= 0) & (reasons <= REASONS.index(BAD_MAGIC))
+    return [pa.array(ids, mask=headless), _named(reasons, REASONS), *columns]
 
 
 def decode_framed(messages: DataFrame, registry: Sequence[WriterSchema],
@@ -167,74 +239,29 @@ def decode_framed(messages: DataFrame, registry: Sequence[WriterSchema],
     too_short, bad_magic, unknown_schema, wrong_subject, bad_body. Writer
     fields are matched to output columns by name, enums by symbol.
 
-    Runs as an Arrow-batched ``mapInArrow``: Spark has no Avro reader for
-    single messages without its Avro package, and a body is a sequential
-    varint walk. The registry travels to the tasks inside the function.
+    Spark has no Avro reader for single messages without its Avro package. Here the
+    messages of an Arrow batch are read together, field by field, as arrays. The
+    registry travels to the tasks inside the function.
     """
-    import pyarrow as pa
-
-    mine = {s.schema_id: s for s in registry if s.subject == subject}
-    if not mine:
+    if not any(s.subject == subject for s in registry):
         raise ValueError(f"no schema registered under {subject!r}")
-    known = {s.schema_id for s in registry}
-    target = latest_schema(list(mine.values()), subject).leaves
+    target = latest_schema(registry, subject).leaves
     names = ["_".join(leaf.path) for leaf in target]
-    spark_type = {"string": T.StringType(), "int": T.IntegerType(),
-                  "long": T.LongType(), "double": T.DoubleType(),
-                  "enum": T.StringType()}
-    arrow_type = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(),
-                  "double": pa.float64(), "enum": pa.string()}
-    kinds = [leaf.kind for leaf in target]
-    # Per writer: the position of each output column among its leaves.
-    plans = {}
-    for sid, s in mine.items():
-        where = {"_".join(leaf.path): i for i, leaf in enumerate(s.leaves)}
-        plans[sid] = (s.leaves, [where.get(n) for n in names])
-
-    in_cols = list(messages.columns)
+    spark_type = {"int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType()}
     out_schema = T.StructType(
         list(messages.schema.fields)
         + [T.StructField("schema_id", T.LongType()), T.StructField("reason", T.StringType())]
-        + [T.StructField(n, spark_type[k]) for n, k in zip(names, kinds)])
+        + [T.StructField(n, spark_type.get(leaf.kind, T.StringType())) for n, leaf in zip(names, target)])
 
-    def decode_batches(batches):
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(value).to_pylist()
-            ids, reasons = [], []
-            cols = [[] for _ in names]
-            for v in values:
-                sid, reason, row = None, None, None
-                if v is None:
-                    reason = NULL_VALUE
-                elif len(v) < 5:
-                    reason = TOO_SHORT
-                elif v[0] != 0:
-                    reason = BAD_MAGIC
-                else:
-                    sid = int.from_bytes(v[1:5], "big")
-                    if sid not in known:
-                        reason = UNKNOWN_SCHEMA
-                    elif sid not in plans:
-                        reason = WRONG_SUBJECT
-                    else:
-                        leaves, picks = plans[sid]
-                        try:
-                            got = _read_body(v[5:], leaves)
-                            if any(i is None for i in picks):
-                                raise ValueError("writer lacks a field")
-                            row = [got[i] for i in picks]
-                        except (ValueError, IndexError, UnicodeDecodeError):
-                            reason = BAD_BODY
-                ids.append(sid)
-                reasons.append(reason)
-                for j, col in enumerate(cols):
-                    col.append(row[j] if row is not None else None)
-            arrays = [batch.column(c) for c in in_cols]
-            arrays += [pa.array(ids, pa.int64()), pa.array(reasons, pa.string())]
-            arrays += [pa.array(c, arrow_type[k]) for c, k in zip(cols, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
-
-    return messages.mapInArrow(decode_batches, out_schema)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *_decoded(batch.column(value), registry, subject, target)], names=out_schema.names)
+
+    out = messages.mapInArrow(decode_batches, out_schema)
+    valid = reduce(and_, [F.is_valid_utf8(n) for n, leaf in zip(names, target) if leaf.kind == "string"], F.lit(True))
+    out = out.withColumn("reason", F.when(F.col("reason").isNull() & ~valid, F.lit(BAD_BODY)).otherwise(F.col("reason")))
+    return out.withColumns({n: F.when(F.col("reason").isNull(), F.col(n)) for n in names})
 
 
 # ----------------------------------------------------------------------------

@@ -2,12 +2,14 @@
 
 import json
 import math
+import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from ordervet import schemas
+from ordervet.functions import avro
 from ordervet.functions.json import decode_validations
 from ordervet.plans import topics
 from tests import plain_codecs as ref
@@ -160,6 +162,24 @@ def test_publish_orders_round_trip(spark):
         assert bytes(r.key) == e["id"].encode("utf-8")
 
 
+@pytest.mark.parametrize("table, subject", [("order_records", "orders-value"),
+                                            ("validation_records", "order-validations-value")])
+def test_damaged_messages_are_rejected_as_in_plain_python(spark, table, subject):
+    """Real messages with one byte changed, cut off or added."""
+    folder, pick = data_dir("sf0.01"), random.Random(5)
+    values = [m["value"] for m in messages(folder, table) if m["value"]][:1500]
+    for v in values[:]:
+        at = pick.randrange(len(v))
+        values += [v[:at] + bytes([pick.randrange(256)]) + v[at + 1:], v[:at], v + b"\0"]
+    reg = avro.load_registry(spark.read.parquet(f"{folder}/schema_registry.parquet"))
+    df = spark.createDataFrame(list(enumerate(values)), "n int, value binary")
+    got = avro.decode_framed(df, reg, subject).drop("value", "schema_id").orderBy("n").collect()
+    want = [ref.decode_framed(v, registry(folder), subject) for v in values]
+    assert repr([(r[1], *r[2:]) for r in got]) == repr(
+        [(reason, *(fields.values() if reason is None else [None] * (len(got[0]) - 2))) for fields, reason in want])
+    assert {None, "bad_body"} < {r.reason for r in got}
+
+
 def test_json_verdicts_read_back(spark):
     written = topics.json_topic_fraud_check_job(spark, data_dir("odd")).select("key", "value")
     want = sorted(f"{bytes(m.key).decode()} -> OrderValidation({v['orderId']},{v['checkType']},"
