@@ -1,11 +1,12 @@
 """The generator: ranges, determinism across partitionings, failure rate."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from ordervet.functions import avro
-from ordervet.plans.producer import generate_orders, order_messages
+from ordervet.plans.producer import generate_orders, order_messages, order_producer_from_log_job
 from tests import plain_codecs as ref
 from tests.conftest import data_dir
 
@@ -36,3 +37,18 @@ def test_messages_decode(spark):
     for r, o in zip(order_messages(orders, schemas_).collect(), orders.collect()):
         fields, reason = ref.decode_framed(r.value, reg, "orders-value")
         assert reason is None and fields["id"] == o.id and bytes(r.key) == o.id.encode()
+
+
+def test_one_demo_order_for_each_position_of_the_log(spark):
+    folder = data_dir("odd")
+    reg = {r["schema_id"]: (r["subject"], r["schema_json"])
+           for r in pq.read_table(f"{folder}/schema_registry.parquet").to_pylist()}
+    rows = order_producer_from_log_job(spark, folder, seed=3).collect()
+    seqs = set(pq.read_table(f"{folder}/order_events.parquet").column("seq").to_pylist())
+    assert len(rows) == len(seqs) and {r.seq for r in rows} == seqs
+    orders = [ref.decode_framed(r.value, reg, "orders-value")[0] for r in rows]
+    assert len({o[f] for o in orders for f in ("id", "customerId")}) == 2 * len(rows)
+    slack = 3 / len(rows) ** 0.5
+    for field in ("product", "quantity"):
+        assert all(abs(n / len(rows) - 1 / 3) <= slack for n in Counter(o[field] for o in orders).values())
+    assert abs(sum(o["price"] for o in orders) / len(rows) - 499.5) <= 2000 / len(rows) ** 0.5
