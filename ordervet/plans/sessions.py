@@ -30,7 +30,7 @@ def order_struct():
 
 def sessionize(events: DataFrame, gap: timedelta = schemas.SESSION_GAP) -> DataFrame:
     """Each Created order with its customer's session number and bounds."""
-    scanned = session_scan(created_orders(events), gap=gap)
+    scanned = session_scan(created_orders(events), gap=gap, limit=None)
     return scanned.select("seq", "id", "customerId", "session_no",
                           "session_start", "session_end")
 
