@@ -96,8 +96,8 @@ def merge_partial_sessions(partials: DataFrame,
     last_order, last_seq``. Partials of one customer, sorted by start, join
     one group while a partial starts at most ``gap`` after the largest end
     seen so far in the group. Totals add up (NaN if any is NaN) and the
-    group keeps the last order of the partial with the largest
-    ``(session_end, last_seq)``.
+    group keeps the last order and ``last_seq`` of the partial with the largest
+    ``(session_end, last_seq)``, so results can be merged again.
 
     The window runs per customer over partial sessions, not orders; the
     sessions of one source lie more than ``gap`` apart, so their number per
@@ -118,6 +118,6 @@ def merge_partial_sessions(partials: DataFrame,
                  F.max("session_end").alias("session_end"),
                  F.sum("order_count").alias("order_count"),
                  F.sum("total").alias("total"),
-                 F.max_by("last_order", F.struct("session_end", "last_seq"))
-                 .alias("last_order"))
+                 *[F.max_by(c, F.struct("session_end", "last_seq")).alias(c)
+                   for c in ("last_order", "last_seq")])
             .drop("_group"))

@@ -33,12 +33,15 @@ from pyspark.sql import functions as F
 
 from ordervet import schemas
 from ordervet.config import written
+from ordervet.operators.changelog import TOMBSTONE, UPSERT
 from ordervet.operators.clock import DEFAULT_BLOCK, prefix_max, stream_clock
 from ordervet.operators.orders import created_orders
 from ordervet.operators.sessions import nan_safe_verdict, session_scan, to_micros
 
 #: One row for each customer with an open session; times in microseconds.
 OPEN_SESSIONS = "customerId string, start_us long, end_us long, total double"
+SESSION_CHANGES = ("customerId string, seq long, session_start timestamp, session_end timestamp, "
+                   "op string, orderId string, total double")
 #: Position of a stored session: before all orders.
 _STORED = -1
 _ENDLESS = timedelta(days=10**7)
@@ -114,6 +117,27 @@ def open_sessions(judged: DataFrame, clock_us: int, gap: timedelta = schemas.SES
     return ends.where(F.col("end_us") >= clock_us - to_micros(gap)).drop("piece")
 
 
+def session_changes(judged: DataFrame) -> DataFrame:
+    """How judged arrivals change the session table (see ``SESSION_CHANGES``).
+
+    Each accepted order gives an upsert of its session's window with the total so
+    far. If it moves the window's start or end, a tombstone of the window before
+    comes first, with the same ``seq``. Dropped orders change nothing.
+    """
+    keys = ["customerId", "piece"]
+    rows = judged.where("accepted").withColumn("_back", -F.col("start_us"))
+    rows = prefix_max(prefix_max(rows, keys, "order_no", "us", "_end"), keys, "order_no", "_back", "_back_before")
+    rows = rows.where(F.col("seq") != _STORED).selectExpr(
+        "*", "-_back_before AS _start", "least(start_us, -_back_before) AS _new_start", "greatest(us, _end) AS _new_end")
+    changes = F.expr(f"""filter(array(
+        struct('{TOMBSTONE}' AS op, _start AS start, _end AS end, string(NULL) AS orderId, double(NULL) AS total),
+        struct('{UPSERT}' AS op, _new_start AS start, _new_end AS end, orderId, total)),
+        c -> c.op = '{UPSERT}' OR _start != _new_start OR _end != _new_end)""")
+    return rows.select("customerId", "seq", F.explode(changes).alias("c")).select(
+        "customerId", "seq", F.timestamp_micros("c.start").alias("session_start"),
+        F.timestamp_micros("c.end").alias("session_end"), "c.op", "c.orderId", "c.total")
+
+
 def late_order_replay(events: DataFrame, gap: timedelta = schemas.SESSION_GAP,
                       limit: float = schemas.FRAUD_LIMIT) -> DataFrame:
     """Each Created order replayed in arrival order: accepted or dropped,

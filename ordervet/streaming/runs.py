@@ -2,70 +2,27 @@
 
 Every query keeps its progress in a checkpoint folder. Stopping a query at
 any point and starting it again with the same checkpoint resumes from the
-stored source position and state: file sinks commit each micro-batch once,
-and ``foreachBatch`` writers key their output by batch id so a replayed
-batch overwrites its own earlier attempt instead of adding to it.
+stored source position. Writers key their output by batch id, so a replayed
+batch replaces its own earlier attempt instead of adding to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordervet import schemas
-from ordervet.functions import avro
+from ordervet.config import written
 from ordervet.sources.topics import assign_offsets, envelope
-from ordervet.streaming.sessions import (
-    changelog_stream, session_events, session_table_stream, verdict_stream)
-
-STATE_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                  "RocksDBStateStoreProvider")
-
-
-def _start(writer, available_now: bool) -> StreamingQuery:
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def append_to_files(stream: DataFrame, sink: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Append a stream to a parquet folder, exactly once per micro-batch."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
 
 
 def per_batch(stream: DataFrame, checkpoint: str,
-              write: Callable[[DataFrame, int], None], mode: str = "append",
-              available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    return _start(writer, available_now)
-
-
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keyed state on RocksDB: spills to local disk, checkpoints incrementally."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
-
-
-def session_changelog_stream(orders: DataFrame, sink: str, checkpoint: str,
-                             available_now: bool = True, **fold) -> StreamingQuery:
-    """Stream the session table's changes into a parquet folder."""
-    return append_to_files(changelog_stream(session_events(orders, **fold)),
-                           sink, checkpoint, available_now)
-
-
-def session_table_rewrite(orders: DataFrame, table: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep a session table folder up to date, rewritten at each trigger."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-    return per_batch(session_table_stream(orders), checkpoint, write,
-                     mode="complete", available_now=available_now)
+              write: Callable[[DataFrame, int], None], available_now: bool = True) -> StreamingQuery:
+    """Give each micro-batch and its id to ``write``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def decode_stream(messages: DataFrame, decode: Callable[[DataFrame], DataFrame],
@@ -90,54 +47,16 @@ def decode_stream(messages: DataFrame, decode: Callable[[DataFrame], DataFrame],
     return per_batch(messages, checkpoint, write, available_now=available_now)
 
 
-def publish_stream(messages: DataFrame, topic: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Append a stream of messages to a topic folder, numbered as a topic is.
-
-    Each micro-batch is written once as it comes, then numbered from where the
-    earlier ones end; a repeated micro-batch replaces its own messages.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, staging = batch.sparkSession, f"{checkpoint}-staging/batch={batch_id}"
-        batch.withColumn("_n", F.monotonically_increasing_id()).write.mode(
-            "overwrite").parquet(staging)
-        numbered = assign_offsets(spark.read.parquet(staging), "_n")
-        if batch_id:
-            before = (spark.read.parquet(topic).where(F.col("batch") < batch_id)
-                      .groupBy("partition").agg(F.count("*").alias("_sent")))
-            numbered = numbered.join(before, "partition", "left").withColumn(
-                "offset", F.col("offset") + F.coalesce("_sent", F.lit(0)))
-        envelope(numbered).write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")
-    return per_batch(messages, checkpoint, write, available_now=available_now)
-
-
-def order_validation_stream(messages: DataFrame, registry: list, validations_topic: str,
-                            quarantine: str, checkpoint: str, available_now: bool = True,
-                            **fold) -> StreamingQuery:
-    """The stream entry point: Avro orders topic in, framed verdicts out.
+def publish_batch(messages: DataFrame, topic: str, batch_id: int) -> None:
+    """Append a micro-batch of messages to a topic folder, numbered as a topic is.
 
-    ``messages`` streams a topic's envelope columns from any source. Each message
-    is decoded with its writer schema, Created orders are folded into customer
-    sessions and framed Avro verdicts, keyed by order id, go to the validations
-    topic folder. Offsets of different partitions cannot be compared, so a
-    micro-batch is folded by event time; ``grace`` should cover partitions that
-    lag. ``fold`` takes the options of ``session_events``.
+    They are numbered from where the earlier micro-batches end; a repeated
+    micro-batch replaces its own messages.
     """
-    decoded = avro.decode_framed(messages, registry, schemas.ORDERS_SUBJECT)
-    bad = decoded.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "key", "value", "reason")
-    orders = (decoded.where(F.col("reason").isNull())
-              .withColumn("ts", F.col("timestamp"))
-              .withColumn("seq", F.col("partition").cast("long") * 2**48 + F.col("offset")))
-    verdicts = verdict_stream(session_events(orders, order=("us", "seq"), **fold))
-    schema = avro.latest_schema(registry, schemas.VALIDATIONS_SUBJECT)
-    leaves = {(f,): F.col(f) for f in ("orderId", "checkType", "validationResult")}
-    out = verdicts.select(
-        F.encode(F.col("orderId"), "UTF-8").alias("key"),
-        avro.framed(schema, leaves).alias("value"),
-        F.lit(schemas.VALIDATIONS_TOPIC).alias("topic"),
-        F.current_timestamp().alias("timestamp"))
-    rejected = append_to_files(bad, quarantine, checkpoint + "-quarantine", available_now)
-    if available_now:
-        rejected.awaitTermination()
-    return publish_stream(out, validations_topic, checkpoint, available_now)
+    numbered = assign_offsets(written(messages.withColumn("_n", F.monotonically_increasing_id()), "messages"), "_n")
+    if batch_id:
+        before = (messages.sparkSession.read.parquet(topic).where(F.col("batch") < batch_id)
+                  .groupBy("partition").agg(F.count("*").alias("_sent")))
+        numbered = numbered.join(before, "partition", "left").withColumn(
+            "offset", F.col("offset") + F.coalesce("_sent", F.lit(0)))
+    envelope(numbered).write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")

@@ -9,18 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordervet import schemas
+from ordervet.operators.orders import created_orders
 from ordervet.operators.replay import late_order_replay
+from ordervet.operators.sessions import session_table
 from ordervet.plans import reports
 from ordervet.plans.fraud import judged_orders
-from ordervet.streaming import batches
+from ordervet.streaming import batches, tables
 from tests.conftest import data_dir
 
 GAP = 3600 * 1_000_000
 
 
-def brute_force(rows, batch_of=None):
+def brute_force(rows, batch_of=None, changes=None):
     """One pass over the log; with ``batch_of``, as a stream of micro-batches sees it.
 
+    Changes to the session table are added to the list ``changes``, if given.
+
     A stream knows other customers' event times from earlier micro-batches only.
     """
     orders = [r for r in rows if r["state"] == "Created" and r["customerId"] is not None
@@ -47,6 +51,10 @@ def brute_force(rows, batch_of=None):
             continue
         m_start = min([us] + [s[0] for s in found])
         total = sum(s[2] for s in sorted(found)) + r["quantity"] * r["price"]
+        if changes is not None:
+            changes += [(r["customerId"], r["seq"], *s[:2], "tombstone", None, None) for s in found
+                        if s[:2] != (m_start, m_end)]
+            changes.append((r["customerId"], r["seq"], m_start, m_end, "upsert", r["id"], total))
         sessions = [s for s in sessions if s not in found] + [(m_start, m_end, total)]
         open_sessions[r["customerId"]] = sessions
         verdict = None if total != total else ("Fail" if total >= 1000 else "Pass")
@@ -94,13 +102,61 @@ def test_stream_of_micro_batches_equals_brute_force(spark, tmp_path):
         stream = spark.readStream.schema(schemas.ORDER_EVENT).parquet(f"{tmp_path}/in")
         batches.judge_stream(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     done = batches.committed(spark, f"{tmp_path}/out").where("batch = 1").first()
-    batches._commit(spark, f"{tmp_path}/out", *done)
+    batches.commit(spark, f"{tmp_path}/out", *done)
     want = brute_force(rows, lambda seq: bisect.bisect(cuts, seq))
     assert norm(map(tuple, batches.stream_verdicts(spark, f"{tmp_path}/out").collect())) == norm(want)
     dropped = batches.committed(spark, f"{tmp_path}/out").agg({"dropped": "sum"}).first()[0]
     assert dropped == sum(not row[2] for row in want) > 0
 
 
+def test_session_changes_of_a_stream_equal_brute_force(spark, tmp_path):
+    rows, cuts, want = late_orders(9), [0, 90 * 40_000, 250 * 40_000, 400 * 40_000], []
+    batches.hand_over(spark, f"{tmp_path}/out")
+    for a, b in zip(cuts, cuts[1:]):
+        frame(spark, [r for r in rows if a <= r["seq"] < b]).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schemas.ORDER_EVENT).parquet(f"{tmp_path}/in")
+        batches.judge_stream(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", changes=True).awaitTermination()
+    brute_force(rows, lambda seq: bisect.bisect(cuts, seq), want)
+    got = batches.stream_changes(spark, f"{tmp_path}/out").selectExpr(
+        "customerId", "seq", "unix_micros(session_start)", "unix_micros(session_end)", "op", "orderId", "total")
+    assert {"upsert", "tombstone"} == {w[4] for w in want}
+    assert Counter((*r[:6], r[6] and round(r[6], 6)) for r in got.collect()) == Counter(
+        (*w[:6], w[6] and round(w[6], 6)) for w in want)
+
+
+@pytest.mark.parametrize("cut", [[3], [1, 1, 1], [2, 1]])
+def test_closed_sessions_are_final_in_any_micro_batch(spark, tmp_path, cut):
+    # Made-up orders: the last one is late and reaches back to the first, closed one.
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    orders = [{"id": i, "customerId": "x", "state": "Created", "product": "Jumpers", "quantity": 1, "price": price,
+               "ts": start + timedelta(minutes=at), "seq": seq}
+              for seq, (i, at, price) in enumerate([("a", 0, 600.0), ("b", 90, 100.0), ("c", 50, 350.0)])]
+    batches.hand_over(spark, f"{tmp_path}/out")
+    for batch_id, n in enumerate(cut):
+        batches.judge_batch(frame(spark, orders[:n]), batch_id, f"{tmp_path}/out")
+        orders = orders[n:]
+    got = batches.stream_verdicts(spark, f"{tmp_path}/out").orderBy("seq").collect()
+    assert [(r.orderId, r.total, r.validationResult) for r in got] == [
+        ("a", 600.0, "Pass"), ("b", 100.0, "Pass"), ("c", 450.0, "Pass")]
+
+
+@pytest.mark.parametrize("seed", [10, 11])
+def test_session_table_over_a_stream_equals_the_batch_table(spark, tmp_path, seed):
+    """Also if it starts from history, and late orders bridge stored sessions."""
+    rows = late_orders(seed)
+    cuts = [0, 90 * 40_000, 250 * 40_000, 400 * 40_000]
+    parts = [frame(spark, [r for r in rows if a <= r["seq"] < b]) for a, b in zip(cuts, cuts[1:])]
+    tables.start_session_table(parts[0], f"{tmp_path}/out")
+    for part in parts[1:]:
+        part.write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schemas.ORDER_EVENT).parquet(f"{tmp_path}/in")
+        tables.session_table_stream(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    want = session_table(created_orders(frame(spark, rows))).select(*tables.TABLE_COLUMNS)
+    got, want = (sorted((*r[:4], round(r.total, 6), r.last_order) for r in t.collect())
+                 for t in (tables.read_session_table(spark, f"{tmp_path}/out"), want))
+    assert got == want and len(got) > 3
+
+
 def test_drift_of_streams_equals_brute_force(spark):
     rows = late_orders(8)
     places = {seq: i for i, seq in enumerate(sorted({r["seq"] for r in rows}))}
