@@ -152,17 +152,21 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _windows(batches, window_words, np.unpackbits(known.value).astype(bool))
 
-    found = (documents.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string"))
-             .mapInArrow(scan, _DDL).select(F.col("id").alias("doc_id"), "at", "template",
-                                            F.col("slots").alias("filled")))
-    sizes = items.groupBy("item_id", "names").agg(F.countDistinct("template").alias("windows"))
-    hits = staged(found.join(items, "template"), "hits")
+    found = staged(documents.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string"))
+                   .mapInArrow(scan, _DDL).select(F.col("id").alias("doc_id"), "at", "template",
+                                                  F.col("slots").alias("filled")), "windows")
+    # Pairs are found by different templates alone: a table of numbers repeats one all over.
     key = ["doc_id", "item_id", "names"]
-    shares = (hits.groupBy(*key, "template").agg(F.lit(1).alias("one"))
-              .groupBy(*key).agg(F.count("one").alias("found"))
-              .join(sizes, ["item_id", "names"]).where(F.col("found") >= least_share * F.col("windows")))
-    likely = shares.select(splittable("doc_id").alias("doc_id"), *key[1:], "windows", F.col("found").alias("in_all"))
-    placed = staged(hits.join(likely, key).withColumn("place", F.explode(_places())), "places")
+    asked = items.groupBy("item_id", "names", "template").agg(F.lit(1).alias("one"))
+    sizes = asked.groupBy("item_id", "names").agg(F.count("one").alias("windows"))
+    pairs = staged(found.groupBy("doc_id", "template").agg(F.lit(1).alias("in_doc"))
+                   .join(asked, "template").select(*key, "template"), "pairs")
+    likely = (pairs.groupBy(*key).agg(F.count("template").alias("in_all"))
+              .join(sizes, ["item_id", "names"]).where(F.col("in_all") >= least_share * F.col("windows"))
+              .select(splittable("doc_id").alias("doc_id"), *key[1:], "windows", "in_all"))
+    chosen = pairs.join(likely, key).withColumn("doc_id", splittable("doc_id"))
+    placed = staged(found.join(chosen, ["doc_id", "template"]).join(items, ["item_id", "names", "template"])
+                    .withColumn("place", F.explode(_places())), "places")
     key += ["place"]
     whole = (placed.groupBy(*key, "template").agg(F.first("windows").alias("windows"), F.first("in_all").alias("in_all"))
              .groupBy(*key).agg(F.count("windows").alias("here"), F.first("windows").alias("windows"),
