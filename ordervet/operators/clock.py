@@ -43,14 +43,18 @@ def stream_clock(orders: DataFrame, time: str = "ts", position: str = "seq",
 
 
 def prefix_max(df: DataFrame, keys: list[str], position: str, value: str,
-               out: str, block: int = DEFAULT_BLOCK, own: bool = False) -> DataFrame:
+               out: str, block: int | None = DEFAULT_BLOCK, own: bool = False) -> DataFrame:
     """Add ``out``: max of ``value`` over rows of the same keys strictly
     before this row's ``position`` (null if none), or up to it with ``own``.
 
     Two levels again: a window inside blocks of positions and a per-block
     table for what lies in earlier blocks, so a key with many rows is spread
-    over many tasks.
+    over many tasks. Where no key has many rows, ``block`` None saves the second
+    level and its shuffles.
     """
+    if block is None:
+        return df.withColumn(out, F.max(value).over(Window.partitionBy(*keys).orderBy(position).rangeBetween(
+            Window.unboundedPreceding, 0 if own else -1)))
     blk = F.expr(f"({position} - pmod({position}, {block})) div {block}")
     df = df.withColumn("_pblk", blk)
     in_block = Window.partitionBy(*keys, "_pblk").orderBy(position).rangeBetween(

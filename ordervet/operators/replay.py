@@ -16,19 +16,23 @@ a gap apart, so the earlier one has closed. That turns the replay into scans:
 3. Only late orders from before the opening one are judged in turn, as each can
    move the session's start back. Their number depends on how late orders
    arrive, not on how long the session lasts.
-4. Totals are running sums over blocks of positions (see ``session_scan``).
+4. Totals are running sums.
 
-No task holds a whole session. A run can start from the open sessions of an
-earlier one, which stand for all that happened before.
+Orders are shuffled once by customer, and plain windows do all of this, except for
+the few sessions with orders of step 3. Customers with very many orders are split: their
+scans run over blocks of positions (see ``prefix_max`` and ``session_scan``), so no task
+holds a long session. A run can start from the open sessions of an earlier one, which
+stand for all that happened before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordervet import schemas
@@ -45,6 +49,11 @@ SESSION_CHANGES = ("customerId string, seq long, session_start timestamp, sessio
 #: Position of a stored session: before all orders.
 _STORED = -1
 _ENDLESS = timedelta(days=10**7)
+#: Customers with fewer rows than this are judged in one task each.
+IN_ONE_TASK = 200_000
+_GROUPS = 1 << 16
+_AMOUNT = "if(accepted, value, 0D)"
+_BEFORE_OPENING = "us < opened_us AND seq != piece"
 
 
 def _closed_to(gap_us: int):
@@ -65,14 +74,60 @@ def _closed_to(gap_us: int):
     return judge
 
 
+def _crowded_groups(rows: DataFrame, group: Column, in_one_task: int) -> list[int]:
+    """Groups of customers with more rows than one task should judge.
+
+    Customers are counted in groups by hash, so the counts stay small however many
+    customers there are. At most one group for each ``in_one_task`` rows is returned.
+    """
+    counts = rows.groupBy(group.alias("customers")).count()
+    return [row.customers for row in counts.where(F.col("count") > in_one_task).collect()]
+
+
+def _pieces(rows: DataFrame, gap_us: int, block: int | None) -> DataFrame:
+    """Add whether each order is on time, its piece and the start of the piece's opening order.
+
+    ``block`` is for ``prefix_max``.
+    """
+    rows = (prefix_max(rows, ["customerId"], "seq", "us", "_seen", block)
+            .withColumn("_close", F.greatest("clock_us", "_seen", "us") - gap_us)
+            .withColumn("on_time", F.col("us") >= F.col("_close"))
+            .withColumn("_opener", F.expr("""if(_seen IS NULL OR _seen < _close,
+                struct(seq AS piece, if(on_time, start_us, NULL) AS opened_us), NULL)"""))
+            .drop("clock_us", "_close", "_seen"))
+    if block is not None:
+        rows = written(rows, "openers")
+    rows = prefix_max(rows, ["customerId"], "seq", "_opener", "_piece", block, own=True)
+    return rows.select("customerId", "seq", "id", "us", "start_us", "value", "on_time", "_piece.*")
+
+
+def _without_closed(pieces: DataFrame, gap_us: int) -> DataFrame:
+    """Add ``accepted``, after judging late orders from before the opening one in turn."""
+    dropped = written(pieces.where(_BEFORE_OPENING)
+                      .select("customerId", "piece", "opened_us", "seq", "us", "on_time")
+                      .repartition("customerId", "piece").sortWithinPartitions("customerId", "piece", "seq")
+                      .mapInPandas(_closed_to(gap_us), "customerId string, seq long").distinct(), "dropped")
+    return pieces.join(dropped.withColumn("_dropped", F.lit(True)), ["customerId", "seq"], "left").withColumn(
+        "accepted", F.expr("opened_us IS NOT NULL AND _dropped IS NULL"))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    """Add the running ``total`` of each piece and ``order_no``, with each piece in one task."""
+    in_piece = Window.partitionBy("customerId", "piece").orderBy("seq")
+    upto = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("total", F.sum(F.expr(_AMOUNT)).over(upto)).withColumn(
+        "order_no", F.row_number().over(in_piece))
+
+
 def judge_arrivals(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
-                   limit: float = schemas.FRAUD_LIMIT, opened: DataFrame | None = None) -> DataFrame:
+                   limit: float = schemas.FRAUD_LIMIT, opened: DataFrame | None = None,
+                   in_one_task: int = IN_ONE_TASK) -> DataFrame:
     """Judge orders in the order of ``seq``, which is not negative.
 
     ``orders`` has ``customerId``, ``seq``, ``id``, ``us`` (event time), ``value``
     and ``clock_us``, the stream time so far as other customers tell it, or null.
     ``opened`` holds open sessions from before (see ``OPEN_SESSIONS``), one for a
-    customer at most.
+    customer at most. Customers with more than ``in_one_task`` rows are split over tasks.
 
     Returns a row for each order, with ``accepted``, ``total`` and
     ``validationResult``, and one for each stored session, with ``seq`` -1. The
@@ -84,29 +139,30 @@ def judge_arrivals(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
         rows = rows.unionByName(opened.select(
             "customerId", F.lit(_STORED).cast("long").alias("seq"), F.lit(None).cast("string").alias("id"),
             F.col("end_us").alias("us"), "start_us", F.col("total").alias("value"), F.lit(None).cast("long").alias("clock_us")))
-    rows = (prefix_max(rows, ["customerId"], "seq", "us", "_seen")
-            .withColumn("_close", F.greatest("clock_us", "_seen", "us") - gap_us)
-            .withColumn("on_time", F.col("us") >= F.col("_close"))
-            .withColumn("_opener", F.expr("""if(_seen IS NULL OR _seen < _close,
-                struct(seq AS piece, if(on_time, start_us, NULL) AS opened_us), NULL)""")))
-    rows = written(rows.drop("clock_us", "_close", "_seen"), "arrivals")
-    rows = prefix_max(rows, ["customerId"], "seq", "_opener", "_piece", own=True)
-    rows = written(rows.select("customerId", "seq", "id", "us", "start_us", "value", "on_time", "_piece.*"), "pieces")
-
-    dropped = written(rows.where("us < opened_us AND seq != piece")
-               .select("customerId", "piece", "opened_us", "seq", "us", "on_time")
-               .repartition("customerId", "piece").sortWithinPartitions("customerId", "piece", "seq")
-               .mapInPandas(_closed_to(gap_us), "customerId string, seq long").distinct(), "dropped")
-    rows = (rows.join(dropped.withColumn("_dropped", F.lit(True)), ["customerId", "seq"], "left")
-            .withColumn("accepted", F.expr("opened_us IS NOT NULL AND _dropped IS NULL"))
-            .withColumn("_amount", F.expr("if(accepted, value, 0D)"))
-            .withColumn("session", F.struct("customerId", "piece"))
-            .withColumn("_at", F.timestamp_micros("seq")))
-    summed = session_scan(rows, _ENDLESS, "session", "_at", amount="_amount", limit=limit,
-                          bucket=timedelta(microseconds=DEFAULT_BLOCK))
-    return summed.select("customerId", "seq", F.col("id").alias("orderId"), "accepted",
-                         F.expr("if(accepted, total, NULL)").alias("total"),
-                         "piece", "order_no", "start_us", "us").withColumn(
+    rows = written(rows, "arrivals")
+    group = F.pmod(F.xxhash64("customerId"), F.lit(_GROUPS))
+    crowded = _crowded_groups(rows, group, in_one_task)
+
+    light = _pieces(rows.where(~group.isin(crowded)) if crowded else rows, gap_us, None)
+    whole = Window.partitionBy("customerId", "piece").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    light = _summed(light.withColumn("accepted", F.expr("opened_us IS NOT NULL"))).withColumn(
+        "settled", ~F.coalesce(F.max(F.expr(_BEFORE_OPENING)).over(whole), F.lit(False)))
+    light = written(light.withColumns({c: F.expr(f"if(settled, NULL, {c})") for c in ("value", "opened_us")}), "pieces")
+    unsettled = light.where("NOT settled").drop("accepted", "total", "order_no")
+    parts = [light.where("settled"), _summed(_without_closed(unsettled, gap_us))]
+    if crowded:
+        heavy = written(_pieces(rows.where(group.isin(crowded)), gap_us, DEFAULT_BLOCK), "pieces")
+        heavy = (_without_closed(heavy, gap_us)
+                 .withColumn("_amount", F.expr(_AMOUNT))
+                 .withColumn("session", F.struct("customerId", "piece"))
+                 .withColumn("_at", F.timestamp_micros("seq")))
+        parts.append(session_scan(heavy, _ENDLESS, "session", "_at", amount="_amount", limit=limit,
+                                  bucket=timedelta(microseconds=DEFAULT_BLOCK)))
+    return reduce(DataFrame.unionByName, [part.select(
+        "customerId", "seq", F.col("id").alias("orderId"), "accepted",
+        F.expr("if(accepted, total, NULL)").alias("total"),
+        "piece", F.col("order_no").cast("long").alias("order_no"), "start_us", "us") for part in parts]).withColumn(
         "validationResult", nan_safe_verdict(F.col("total"), limit))
 
 

@@ -7,10 +7,12 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ordervet import schemas
+from ordervet.operators.clock import stream_clock
 from ordervet.operators.orders import created_orders
-from ordervet.operators.replay import late_order_replay
+from ordervet.operators.replay import IN_ONE_TASK, judge_arrivals, late_order_replay
 from ordervet.operators.sessions import session_table
 from ordervet.plans import reports
 from ordervet.plans.fraud import judged_orders
@@ -178,3 +180,21 @@ def test_replay_matches_brute_force(spark, scale):
     want = norm(brute_force(rows))
     got = norm(tuple(r) for r in reports.late_order_replay_job(spark, folder).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("in_one_task", [IN_ONE_TASK, 300, 0])
+def test_customers_judged_whole_or_split_equal_brute_force(spark, in_one_task):
+    """With 300, only the customer with most orders is split."""
+    rows = late_orders(12)
+    orders = created_orders(frame(spark, rows)).withColumn("us", F.unix_micros("ts"))
+    orders = orders.join(stream_clock(orders).select("seq", "clock_us"), "seq")
+    got = judge_arrivals(orders, in_one_task=in_one_task).select("seq", "orderId", "accepted", "total", "validationResult")
+    assert norm(map(tuple, got.collect())) == norm(brute_force(rows))
+
+
+def test_sessions_without_very_late_orders_are_judged_in_one_shuffle(spark):
+    """Customers' orders are not shuffled again for running totals."""
+    rows = [r for r in late_orders(13) if r["seq"] % 7]
+    orders = created_orders(frame(spark, rows)).withColumn("us", F.unix_micros("ts")).withColumn("clock_us", F.col("us"))
+    plan = judge_arrivals(orders)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 4
