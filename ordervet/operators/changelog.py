@@ -118,6 +118,5 @@ def merge_partial_sessions(partials: DataFrame,
                  F.max("session_end").alias("session_end"),
                  F.sum("order_count").alias("order_count"),
                  F.sum("total").alias("total"),
-                 *[F.max_by(c, F.struct("session_end", "last_seq")).alias(c)
-                   for c in ("last_order", "last_seq")])
-            .drop("_group"))
+                 F.max_by(F.struct("last_order", "last_seq"), F.struct("session_end", "last_seq")).alias("_last"))
+            .select(key, "session_start", "session_end", "order_count", "total", "_last.*"))

@@ -269,9 +269,9 @@ def session_table(orders: DataFrame, gap: timedelta = SESSION_GAP,
     buckets = based.groupBy(key, "_b").agg(
         F.min("_us").alias("_bmin"), F.max("_us").alias("_bmax"),
         F.count(F.lit(1)).alias("_brows"), F.sum(amount).alias("_bsum"),
-        F.max_by(F.struct(*[F.col(c) for c in last]),
-                 F.struct("_us", *order)).alias("_blast"),
-        F.max_by(F.struct("_us", *order), F.struct("_us", *order)).alias("_bkey"))
+        # The key columns come first, so the largest struct is the last order.
+        F.max(F.struct(F.struct("_us", *order).alias("at"), F.struct(*[c for c in last if c != key]).alias("order")))
+        .alias("_blast"))
     by_customer = Window.partitionBy(key).orderBy("_b")
     buckets = (buckets
                .withColumn("_prev_bmax", F.lag("_bmax").over(by_customer))
@@ -279,10 +279,11 @@ def session_table(orders: DataFrame, gap: timedelta = SESSION_GAP,
                            | ((F.col("_bmin") - F.col("_prev_bmax")) > gap_us))
                .withColumn("session_no", F.sum(F.col("_opens").cast("long"))
                            .over(by_customer.rowsBetween(unbounded, current))))
-    return (buckets.groupBy(key, "session_no")
-            .agg(F.timestamp_micros(F.min("_bmin")).alias("session_start"),
-                 F.timestamp_micros(F.max("_bmax")).alias("session_end"),
-                 F.sum("_brows").alias("order_count"),
-                 F.sum("_bsum").alias("total"),
-                 F.max_by("_blast", "_bkey").alias("last_order"),
-                 F.max_by("_bkey", "_bkey").alias("last_key")))
+    sessions = buckets.groupBy(key, "session_no").agg(
+        F.timestamp_micros(F.min("_bmin")).alias("session_start"),
+        F.timestamp_micros(F.max("_bmax")).alias("session_end"),
+        F.sum("_brows").alias("order_count"),
+        F.sum("_bsum").alias("total"), F.max("_blast").alias("_last"))
+    last_order = F.struct(*[F.col(key if c == key else f"_last.order.{c}").alias(c) for c in last])
+    return sessions.select(key, "session_no", "session_start", "session_end", "order_count", "total",
+                           last_order.alias("last_order"), F.col("_last.at").alias("last_key"))

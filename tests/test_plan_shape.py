@@ -2,7 +2,12 @@
 
 import re
 
+from ordervet.operators.changelog import merge_partial_sessions
+from ordervet.operators.orders import created_orders
+from ordervet.operators.sessions import session_table
 from ordervet.plans import fraud
+from ordervet.sources.tables import read_order_events
+from ordervet.streaming.tables import partial_sessions
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow",
@@ -23,3 +28,13 @@ def test_fraud_check_plan(spark):
     assert len(row_shuffles) >= 1
     assert "partial_sum" in plan and "partial_min" in plan
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,Created)" in plan
+
+
+def test_sessions_carry_their_last_order_once(spark):
+    """Last orders make up most of a session's size, and tasks sort them."""
+    events = read_order_events(spark, data_dir("odd"))
+    for table in session_table(created_orders(events)), merge_partial_sessions(partial_sessions(events)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+        # One is the session's end.
+        assert aggregates and all(len(re.findall(r"max(_by)?\(", line)) == 2 for line in aggregates)
