@@ -74,7 +74,8 @@ def prefix_sum(df: DataFrame, keys: list[str], position: str, value: str,
     """Add ``out``: sum of ``value`` over rows of the same keys at or before
     this row's ``position`` (ties by position all included)."""
     blk = F.expr(f"({position} - pmod({position}, {block})) div {block}")
-    df = df.withColumn("_sblk", blk)
+    # Rows without a position are in no block. Said here, both branches read the same rows, and Spark reads them once.
+    df = df.withColumn("_sblk", blk).where("_sblk IS NOT NULL")
     in_block = Window.partitionBy(*keys, "_sblk").orderBy(position).rangeBetween(
         Window.unboundedPreceding, 0)
     df = df.withColumn("_sin", F.sum(value).over(in_block))

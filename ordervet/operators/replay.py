@@ -40,7 +40,7 @@ from ordervet.config import written
 from ordervet.operators.changelog import TOMBSTONE, UPSERT
 from ordervet.operators.clock import DEFAULT_BLOCK, prefix_max, stream_clock
 from ordervet.operators.orders import created_orders
-from ordervet.operators.sessions import nan_safe_verdict, session_scan, to_micros
+from ordervet.operators.sessions import IN_ONE_TASK, crowded_groups, in_groups, nan_safe_verdict, session_scan, to_micros
 
 #: One row for each customer with an open session; times in microseconds.
 OPEN_SESSIONS = "customerId string, start_us long, end_us long, total double"
@@ -49,9 +49,6 @@ SESSION_CHANGES = ("customerId string, seq long, session_start timestamp, sessio
 #: Position of a stored session: before all orders.
 _STORED = -1
 _ENDLESS = timedelta(days=10**7)
-#: Customers with fewer rows than this are judged in one task each.
-IN_ONE_TASK = 200_000
-_GROUPS = 1 << 16
 _AMOUNT = "if(accepted, value, 0D)"
 _BEFORE_OPENING = "us < opened_us AND seq != piece"
 
@@ -74,16 +71,6 @@ def _closed_to(gap_us: int):
     return judge
 
 
-def _crowded_groups(rows: DataFrame, group: Column, in_one_task: int) -> list[int]:
-    """Groups of customers with more rows than one task should judge.
-
-    Customers are counted in groups by hash, so the counts stay small however many
-    customers there are. At most one group for each ``in_one_task`` rows is returned.
-    """
-    counts = rows.groupBy(group.alias("customers")).count()
-    return [row.customers for row in counts.where(F.col("count") > in_one_task).collect()]
-
-
 def _pieces(rows: DataFrame, gap_us: int, block: int | None) -> DataFrame:
     """Add whether each order is on time, its piece and the start of the piece's opening order.
 
@@ -121,7 +108,7 @@ def _summed(rows: DataFrame) -> DataFrame:
 
 def judge_arrivals(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
                    limit: float = schemas.FRAUD_LIMIT, opened: DataFrame | None = None,
-                   in_one_task: int = IN_ONE_TASK) -> DataFrame:
+                   in_one_task: int = IN_ONE_TASK, crowded: list[int] | None = None) -> DataFrame:
     """Judge orders in the order of ``seq``, which is not negative.
 
     ``orders`` has ``customerId``, ``seq``, ``id``, ``us`` (event time), ``value``
@@ -139,11 +126,11 @@ def judge_arrivals(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
         rows = rows.unionByName(opened.select(
             "customerId", F.lit(_STORED).cast("long").alias("seq"), F.lit(None).cast("string").alias("id"),
             F.col("end_us").alias("us"), "start_us", F.col("total").alias("value"), F.lit(None).cast("long").alias("clock_us")))
-    rows = written(rows, "arrivals")
-    group = F.pmod(F.xxhash64("customerId"), F.lit(_GROUPS))
-    crowded = _crowded_groups(rows, group, in_one_task)
+    if crowded is None:
+        rows = written(rows, "arrivals")
+        crowded = crowded_groups(rows, in_one_task=in_one_task)
 
-    light = _pieces(rows.where(~group.isin(crowded)) if crowded else rows, gap_us, None)
+    light = _pieces(rows.where(~in_groups(crowded)) if crowded else rows, gap_us, None)
     whole = Window.partitionBy("customerId", "piece").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     light = _summed(light.withColumn("accepted", F.expr("opened_us IS NOT NULL"))).withColumn(
@@ -152,7 +139,7 @@ def judge_arrivals(orders: DataFrame, gap: timedelta = schemas.SESSION_GAP,
     unsettled = light.where("NOT settled").drop("accepted", "total", "order_no")
     parts = [light.where("settled"), _summed(_without_closed(unsettled, gap_us))]
     if crowded:
-        heavy = written(_pieces(rows.where(group.isin(crowded)), gap_us, DEFAULT_BLOCK), "pieces")
+        heavy = written(_pieces(rows.where(in_groups(crowded)), gap_us, DEFAULT_BLOCK), "pieces")
         heavy = (_without_closed(heavy, gap_us)
                  .withColumn("_amount", F.expr(_AMOUNT))
                  .withColumn("session", F.struct("customerId", "piece"))

@@ -34,6 +34,11 @@ by a rounding error, which decides a verdict if the total lies at the limit. The
 bucket table bounds this error and shows which buckets can hold a total so close
 to the limit. Only the orders up to the last such bucket of a session are summed
 again, all in order; a session is usually past the limit after a few orders.
+
+Most customers have few orders, though, and then the bucket table is as long as
+the orders. A caller that has counted them (``crowded_groups``) can have only the
+customers with very many orders cut into buckets. All others are scanned by plain
+windows, after one shuffle by customer.
 """
 
 from __future__ import annotations
@@ -48,6 +53,9 @@ from ordervet.schemas import FRAUD_LIMIT, SESSION_GAP
 
 _US = timedelta(microseconds=1)
 DEFAULT_BUCKET = timedelta(minutes=1)
+#: Customers with fewer rows than this can be scanned in one task each.
+IN_ONE_TASK = 200_000
+_GROUPS = 1 << 16
 
 # Columns added by session_scan.
 SCAN_COLUMNS = [
@@ -74,6 +82,48 @@ def _bucket_width(gap: timedelta, bucket: timedelta | None) -> int:
     return width
 
 
+def in_groups(groups: Sequence[int], key: str = "customerId") -> Column:
+    """Whether a customer is in one of the groups that ``crowded_groups`` found."""
+    return _group(key).isin(list(groups))
+
+
+def _group(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_GROUPS))
+
+
+def crowded_groups(rows: DataFrame, key: str = "customerId", in_one_task: int = IN_ONE_TASK) -> list[int]:
+    """Groups of customers with more rows than one task should scan.
+
+    Customers are counted in groups by hash, so the counts stay small however many
+    customers there are. At most one group for each ``in_one_task`` rows is returned.
+    """
+    counts = rows.groupBy(_group(key).alias("customers")).count()
+    return [row.customers for row in counts.where(F.col("count") > in_one_task).collect()]
+
+
+def _scan_whole(orders: DataFrame, gap_us: int, key: str, time: str, order: Sequence[str], amount: str) -> DataFrame:
+    """``session_scan`` with all orders of a customer in one task."""
+    unbounded, current = Window.unboundedPreceding, Window.currentRow
+    by_customer = Window.partitionBy(key).orderBy("_us", *order)
+    rows = (orders
+            .withColumn("_us", F.unix_micros(F.col(time)))
+            .withColumn("_prev", F.lag("_us").over(by_customer))
+            .withColumn("order_no", F.row_number().over(by_customer).cast("long"))
+            .withColumn("opens", F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) > gap_us))
+            .withColumn("session_no", F.sum(F.col("opens").cast("long")).over(
+                by_customer.rowsBetween(unbounded, current))))
+    by_session = Window.partitionBy(key, "session_no").orderBy("_us", *order)
+    whole = by_session.rowsBetween(unbounded, Window.unboundedFollowing)
+    return (rows
+            .withColumn("total", F.sum(amount).over(by_session.rowsBetween(unbounded, current)))
+            .withColumn("session_start", F.timestamp_micros(F.min("_us").over(whole)))
+            .withColumn("session_end", F.timestamp_micros(F.max("_us").over(whole)))
+            .withColumn("session_orders", F.count(F.lit(1)).over(whole))
+            .withColumn("session_total", F.sum(amount).over(whole))
+            .withColumn("prev_ts", F.timestamp_micros(F.when(~F.col("opens"), F.col("_prev"))))
+            .drop("_us", "_prev"))
+
+
 def _near_limit(limit: float) -> Column:
     """Whether a running total within the bucket can be on either side of the limit.
 
@@ -93,7 +143,8 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
                  order: Sequence[str] = ("seq",), amount: str = "value",
                  last: Sequence[str] | None = None,
                  bucket: timedelta | None = None,
-                 changes: bool = False, limit: float | None = FRAUD_LIMIT) -> DataFrame:
+                 changes: bool = False, limit: float | None = FRAUD_LIMIT,
+                 crowded: Sequence[int] | None = None) -> DataFrame:
     """Assign each order its session and running session total.
 
     Adds, per order:
@@ -121,9 +172,20 @@ def session_scan(orders: DataFrame, gap: timedelta = SESSION_GAP,
 
     When ``last`` names columns, the result also has ``session_last``, the
     struct of those columns from the session's last order.
+
+    ``crowded`` names the groups of customers that are too large for one task (see
+    ``crowded_groups``); all others are then scanned whole. Without it, or with
+    ``changes`` or ``last``, all customers are cut into buckets.
     """
     gap_us = to_micros(gap)
     width = _bucket_width(gap, bucket)
+    if crowded is not None and not changes and not last:
+        scan = {"key": key, "time": time, "order": order, "amount": amount}
+        if not crowded:
+            return _scan_whole(orders, gap_us, **scan)
+        split = in_groups(crowded, key)
+        return _scan_whole(orders.where(~split), gap_us, **scan).unionByName(
+            session_scan(orders.where(split), gap, bucket=bucket, limit=limit, **scan))
     unbounded, current = Window.unboundedPreceding, Window.currentRow
 
     based = (orders

@@ -10,7 +10,7 @@ from ordervet import schemas
 from ordervet.operators.changelog import apply_changelog, session_changelog
 from ordervet.operators.orders import created_orders
 from ordervet.operators.routing import branch_by_limit, branch_verdicts, split_branches
-from ordervet.operators.sessions import session_scan
+from ordervet.operators.sessions import IN_ONE_TASK, SCAN_COLUMNS, crowded_groups, session_scan
 from ordervet.plans import fraud
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -75,6 +75,17 @@ def test_bucket_width_does_not_change_results(events, bucket):
     assert sorted(scanned.select(*cols).collect()) == sorted(base.select(*cols).collect())
 
 
+@pytest.mark.parametrize("in_one_task,split", [(IN_ONE_TASK, 0), (6, 1), (0, 12)])
+def test_customers_scanned_whole_equal_those_in_buckets(events, in_one_task, split):
+    """Also with copies of every order; with 6, only customer C is split."""
+    orders = created_orders(events.union(events))
+    crowded = crowded_groups(orders, in_one_task=in_one_task)
+    assert len(crowded) == split
+    got, want = session_scan(orders, crowded=crowded), session_scan(orders)
+    assert sorted(map(str, got.select("seq", "id", *SCAN_COLUMNS).collect())) == sorted(
+        map(str, want.select("seq", "id", *SCAN_COLUMNS).collect()))
+
+
 @pytest.mark.parametrize("bucket", [1, 7, 60, 3600])
 def test_totals_at_the_limit_are_sums_in_order(spark, bucket):
     # Made-up amounts with cents, whose sum depends on the order of addition.

@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from ordervet.operators.changelog import merge_partial_sessions
+from ordervet.operators.clock import ranked_positions
 from ordervet.operators.orders import created_orders
 from ordervet.operators.sessions import session_table
 from ordervet.plans import fraud
@@ -30,6 +33,18 @@ def test_fraud_check_plan(spark):
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,Created)" in plan
 
 
+@pytest.mark.parametrize("job,shuffles", [(lambda events: fraud.judged_orders(events, crowded=[]), 1), (ranked_positions, 4)])
+def test_log_is_read_once(spark, job, shuffles):
+    """Customers that fit one task need one shuffle; ranks need two for the positions and two for their blocks."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(read_order_events(spark, data_dir("odd")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"[+:]- Exchange", plan)) == shuffles
+
+
 def test_sessions_carry_their_last_order_once(spark):
     """Last orders make up most of a session's size, and tasks sort them."""
     events = read_order_events(spark, data_dir("odd"))
