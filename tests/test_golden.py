@@ -11,7 +11,7 @@ from ordervet.operators.changelog import apply_changelog, session_changelog
 from ordervet.operators.orders import created_orders
 from ordervet.operators.routing import branch_by_limit, branch_verdicts, split_branches
 from ordervet.operators.sessions import IN_ONE_TASK, SCAN_COLUMNS, crowded_groups, session_scan
-from ordervet.plans import fraud
+from ordervet.plans import fraud, reports
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 NAN = float("nan")
@@ -86,6 +86,14 @@ def test_customers_scanned_whole_equal_those_in_buckets(events, in_one_task, spl
         map(str, want.select("seq", "id", *SCAN_COLUMNS).collect()))
 
 
+def test_gap_sweep_is_the_same_if_customers_are_split(events, monkeypatch):
+    whole = reports.session_gap_sweep(events).collect()
+    monkeypatch.setattr(reports, "crowded_groups", lambda orders: crowded_groups(orders, in_one_task=3))
+    assert reports.session_gap_sweep(events).collect() == whole
+    # Customers C and D order within the gaps of 60 and 120 minutes, E and F only within the longer one.
+    assert [r.sessions for r in whole if r.gap_minutes in (60, 120)] == [14, 12]
+
+
 @pytest.mark.parametrize("bucket", [1, 7, 60, 3600])
 def test_totals_at_the_limit_are_sums_in_order(spark, bucket):
     # Made-up amounts with cents, whose sum depends on the order of addition.

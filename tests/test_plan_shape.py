@@ -8,7 +8,7 @@ from ordervet.operators.changelog import merge_partial_sessions
 from ordervet.operators.clock import ranked_positions
 from ordervet.operators.orders import created_orders
 from ordervet.operators.sessions import session_table
-from ordervet.plans import fraud
+from ordervet.plans import fraud, reports
 from ordervet.sources.tables import read_order_events
 from ordervet.streaming.tables import partial_sessions
 from tests.conftest import data_dir
@@ -45,6 +45,17 @@ def test_log_is_read_once(spark, job, shuffles):
     assert len(re.findall(r"[+:]- Exchange", plan)) == shuffles
 
 
+def test_gaps_share_one_shuffle_of_the_orders(spark):
+    """Nothing else moves but counts."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = reports.session_gap_sweep_job(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"[+:]- Exchange hashpartitioning", plan)) == 1
+    assert "Join" not in plan
+
+
 def test_sessions_carry_their_last_order_once(spark):
     """Last orders make up most of a session's size, and tasks sort them."""
     events = read_order_events(spark, data_dir("odd"))
